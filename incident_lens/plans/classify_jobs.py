@@ -58,6 +58,7 @@ class ClassifierRun:
                   self.labels.groupBy("category").agg(F.count(F.lit(1)).alias("k")).collect()}
         self.categories = sorted(self.k)
         self.models: dict[tuple[str, str], tuple[object, str | None]] = {}
+        self.score_tables: dict[str, DataFrame] = {}
         self.lock = threading.Lock()
 
     # -- inputs ----------------------------------------------------------------
@@ -164,7 +165,19 @@ class ClassifierRun:
 
     # -- scores ------------------------------------------------------------------
     def scores(self, name: str) -> DataFrame:
-        """Per category: test rows and metrics of one model, with its error text (zeros on failure)."""
+        """Per category: test rows and metrics of one model, with its error text (zeros on failure).
+
+        Computed once per model and kept as a small table (one row per category).
+        """
+        with self.lock:
+            cached = self.score_tables.get(name)
+        if cached is None:
+            cached = _materialize_small(self.spark, self._scores(name))
+            with self.lock:
+                self.score_tables[name] = cached
+        return cached
+
+    def _scores(self, name: str) -> DataFrame:
         scored, errors = self.model_predictions(name)
         plan = self.labels
         if scored is not None:
