@@ -17,24 +17,22 @@ ISO_DATE = r"^([0-9]{4})-([0-9]{2})-([0-9]{2})$"
 US_DATETIME = r"^([0-9]{2})/([0-9]{2})/([0-9]{4}) ([0-9]{2}):([0-9]{2}):([0-9]{2}) (AM|PM)$"
 
 
-def _part(col: Column, pattern: str, idx: int) -> Column:
-    return F.regexp_extract(col, pattern, idx).cast("int")
+def _field(col: Column, pos: int, length: int) -> Column:
+    """An integer field at a fixed position; the layout test before it guarantees the digits."""
+    return F.substring(col, pos, length).cast("int")
 
 
 def parse_report_time(col: Column) -> Column:
     """Parse raw incident time text into ``timestamp_ntz``; null when it is not a real time."""
-    iso = F.try_make_timestamp_ntz(
-        _part(col, ISO_DATETIME, 1), _part(col, ISO_DATETIME, 2), _part(col, ISO_DATETIME, 3),
-        _part(col, ISO_DATETIME, 4), _part(col, ISO_DATETIME, 5), _part(col, ISO_DATETIME, 6))
-    day = F.try_make_timestamp_ntz(
-        _part(col, ISO_DATE, 1), _part(col, ISO_DATE, 2), _part(col, ISO_DATE, 3),
-        F.lit(0), F.lit(0), F.lit(0))
-    h12 = _part(col, US_DATETIME, 4)
-    pm = F.regexp_extract(col, US_DATETIME, 7) == F.lit("PM")
+    iso = F.try_make_timestamp_ntz(_field(col, 1, 4), _field(col, 6, 2), _field(col, 9, 2),
+                                   _field(col, 12, 2), _field(col, 15, 2), _field(col, 18, 2))
+    day = F.try_make_timestamp_ntz(_field(col, 1, 4), _field(col, 6, 2), _field(col, 9, 2),
+                                   F.lit(0), F.lit(0), F.lit(0))
+    h12 = _field(col, 12, 2)
+    pm = F.substring(col, 21, 2) == F.lit("PM")
     h24 = F.when((h12 >= 1) & (h12 <= 12), h12 % 12 + F.when(pm, 12).otherwise(0))
-    us = F.try_make_timestamp_ntz(
-        _part(col, US_DATETIME, 3), _part(col, US_DATETIME, 1), _part(col, US_DATETIME, 2),
-        h24, _part(col, US_DATETIME, 5), _part(col, US_DATETIME, 6))
+    us = F.try_make_timestamp_ntz(_field(col, 7, 4), _field(col, 1, 2), _field(col, 4, 2),
+                                  h24, _field(col, 15, 2), _field(col, 18, 2))
     return (F.when(col.rlike(ISO_DATETIME), iso)
             .when(col.rlike(ISO_DATE), day)
             .when(col.rlike(US_DATETIME), us))
