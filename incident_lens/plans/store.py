@@ -14,6 +14,8 @@ anything.
 
 from __future__ import annotations
 
+import time
+
 from pyspark import StorageLevel
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -47,7 +49,11 @@ CLEAN_SCHEMA = StructType([
     StructField("category", StringType()),
 ])
 
-_VERSION_CACHE: dict[tuple, str] = {}
+# Fingerprints computed in this process, with the time they were taken.  A
+# listing is reused for a short while so a burst of jobs lists the input once;
+# after that the files are listed again, so new exports are picked up.
+_VERSION_CACHE: dict[tuple, tuple[float, str]] = {}
+FINGERPRINT_TTL_SECONDS = 300.0
 
 
 def files_fingerprint(spark: SparkSession, paths: list[str]) -> str:
@@ -72,9 +78,12 @@ class IncidentStore:
     def version(self, folder: str, source: str, extra: tuple[str, ...]) -> str:
         paths = [table_path(folder, source)] + [table_path(folder, name) for name in extra]
         key = (self.root, tuple(paths))
-        if key not in _VERSION_CACHE:
-            _VERSION_CACHE[key] = f"{source}-{files_fingerprint(self.spark, paths)}"
-        return _VERSION_CACHE[key]
+        now = time.monotonic()
+        cached = _VERSION_CACHE.get(key)
+        if cached is None or now - cached[0] > FINGERPRINT_TTL_SECONDS:
+            cached = (now, f"{source}-{files_fingerprint(self.spark, paths)}")
+            _VERSION_CACHE[key] = cached
+        return cached[1]
 
     def version_path(self, version: str, *parts: str) -> str:
         return join_path(self.root, version, *parts)
