@@ -174,3 +174,15 @@ def test_forecaster_laws(spark, small_folder):
     pdf = pdf.assign(want=want).sort_values(["district_name", "year", "month"])
     assert np.allclose(got, pdf["want"].to_numpy(), atol=1e-6)
     assert abs((pdf["n"] - pdf["want"]).sum()) < 1e-6
+
+
+def test_reading_files_from_a_folder(spark):
+    folder = tempfile.mkdtemp(prefix="run-files-", dir="/tmp")
+    with open(os.path.join(folder, "one.CSV"), "w", newline="") as fh:
+        fh.write(CSV_TEXT)
+    with open(os.path.join(folder, "two.xlsx"), "wb") as fh:
+        fh.write(_xlsx([["ID", "District"], [7, "Central"]]))
+    csv_rows = uploads.read_csv_files(spark, folder).collect()
+    book_rows = uploads.read_workbooks(spark, folder).collect()
+    assert len(csv_rows) == 4 and {r.ID for r in csv_rows} == {"1", "2", "3"}
+    assert [(r.ID, r.District) for r in book_rows] == [("7", "Central")]
