@@ -231,3 +231,19 @@ def category_dashboard(clean: DataFrame) -> DataFrame:
     out = per_cat.join(peaks, "category").join(top, "category")
     return out.select("category", "records", "share_pct", "first_ts", "last_ts", "districts", "months",
                       "peak_hour", "peak_n", "top_district_name", "top_n", "top_pct").orderBy("category")
+
+
+def select_incidents(clean: DataFrame, category: str | None = None, hour: int | None = None) -> DataFrame:
+    """The exact-match slice of one category (and optionally one hour).
+
+    Without a category, the category of the first clean row in table order is
+    used.  The category filter prunes the stored table's partitions.
+    """
+    if category is None:
+        first = clean.orderBy(*_table_order()).limit(1).select("category").scalar()
+        out = clean.filter(F.col("category") == first)
+    else:
+        out = clean.filter(F.col("category") == F.lit(category))
+    if hour is not None:
+        out = out.filter(F.col("hour") == F.lit(int(hour)))
+    return out

@@ -108,3 +108,13 @@ def test_clean_table_is_partitioned_and_pruned(spark, folder):
     plan = table.filter(F.col("category") == "CARD SKIMMING").select("latitude")._jdf.queryExecution() \
         .executedPlan().toString()
     assert "PartitionFilters" in plan and "CARD SKIMMING" in plan
+
+
+def test_select_incidents_slices(spark, folder):
+    from incident_lens.operators import describe
+    table = describe_jobs.clean_table(spark, folder)
+    first = describe.preview_rows(table, 1).first().category
+    default = describe.select_incidents(table)
+    assert default.count() == table.filter(F.col("category") == first).count()
+    at_ten = describe.select_incidents(table, "CARD SKIMMING", 10)
+    assert at_ten.count() == table.filter((F.col("category") == "CARD SKIMMING") & (F.col("hour") == 10)).count()
