@@ -55,6 +55,10 @@ CLEAN_SCHEMA = StructType([
 _VERSION_CACHE: dict[tuple, tuple[float, str]] = {}
 FINGERPRINT_TTL_SECONDS = 300.0
 
+# Layout of the stored tables.  It is part of every stored path, so tables
+# written by an older layout are never read back by newer code.
+STORE_LAYOUT = "layout-2"
+
 
 def files_fingerprint(spark: SparkSession, paths: list[str]) -> str:
     """A hash of the listing (path, length, modification time) of the given files or folders."""
@@ -72,7 +76,7 @@ class IncidentStore:
 
     def __init__(self, spark: SparkSession, root: str | None = None):
         self.spark = spark
-        self.root = join_path(root or workspace_root(spark), "incident_lens")
+        self.root = join_path(root or workspace_root(spark), "incident_lens", STORE_LAYOUT)
 
     # -- versions -----------------------------------------------------------
     def version(self, folder: str, source: str, extra: tuple[str, ...]) -> str:
