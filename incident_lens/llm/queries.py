@@ -4,11 +4,12 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..sources.tables import read_table
-from . import exact_dedup, packing, sharding, storage, token_files
+from . import (byte_bpe, exact_dedup, language_id, line_templates, near_text, packing, quality, sharding, storage,
+               token_files)
 
 
 def _tokenizer(name: str) -> str:
@@ -39,3 +40,41 @@ def token_id_files(spark: SparkSession, folder: str) -> DataFrame:
     path = storage.new_folder(spark, "token-files")
     token_files.write_token_files(read_table(spark, folder, "documents"), path, _tokenizer("word_bpe_49k.json"), end_id=2)
     return token_files.read_token_files(spark, path).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Encode all documents with a byte-level vocabulary and decode them again; ids and bytes appear as digests."""
+    ranks = _tokenizer("byte_bpe_50k.tiktoken")
+    encoded = byte_bpe.encode_documents(read_table(spark, folder, "documents"), ranks)
+    return byte_bpe.decode_documents(encoded, ranks, digests=True)
+
+
+def without_recurring_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents without the lines that recur across documents."""
+    return line_templates.drop_recurring_lines(read_table(spark, folder, "documents"))
+
+
+def near_copies(spark: SparkSession, folder: str) -> DataFrame:
+    """Group the documents that are near copies of each other; one of each group is kept."""
+    return near_text.near_duplicates(read_table(spark, folder, "documents"))
+
+
+def _fold(folds: int) -> Column:
+    return F.pmod(F.crc32(F.encode(F.col("doc_id").cast("string"), "UTF-8")), F.lit(folds))
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Predict every document's language; a third of the documents is held out from learning."""
+    docs = read_table(spark, folder, "documents")
+    profiles = language_id.learn_profiles(docs.filter(_fold(3) != 1), key=F.col("doc_id"))
+    return language_id.identify(docs, profiles).select(
+        "doc_id", (_fold(3) == 1).alias("held_out"), "lang_pred", F.col("lang_score").alias("score"))
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Score every document's quality; the labels of a fifth of the documents are held out from learning."""
+    docs = read_table(spark, folder, "documents")
+    model = quality.learn_quality(docs, read_table(spark, folder, "labels").filter(_fold(5) != 0))
+    return quality.score_quality(docs, model).select(
+        "doc_id", (_fold(5) == 0).alias("held_out"), F.col("quality_score").alias("score"),
+        (F.col("quality_score") >= quality.CUT_SCORE).cast("int").alias("predicted"))
