@@ -8,8 +8,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..sources.tables import read_table
-from . import (byte_bpe, exact_dedup, language_id, line_templates, near_text, packing, quality, sharding, storage,
-               token_files)
+from . import (byte_bpe, exact_dedup, language_id, line_templates, near_text, near_vectors, packing, quality,
+               sharding, storage, token_files)
 
 
 def _tokenizer(name: str) -> str:
@@ -78,3 +78,8 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     return quality.score_quality(docs, model).select(
         "doc_id", (_fold(5) == 0).alias("held_out"), F.col("quality_score").alias("score"),
         (F.col("quality_score") >= quality.CUT_SCORE).cast("int").alias("predicted"))
+
+
+def linked_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Link the vectors of each label that point almost the same way and group them."""
+    return near_vectors.near_vectors(read_table(spark, folder, "embeddings"))
