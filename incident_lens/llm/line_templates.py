@@ -1,7 +1,7 @@
 """Recurring lines by a template tree, in DataFrame operations only.
 
-The tree has a fixed depth: lines part by their number of tokens, then by
-their first tokens, where a token with a digit counts as a variable.  Within a
+The tree has a fixed depth: lines part by their number of tokens (runs between
+spaces), then by their first tokens, where a token with a digit counts as a variable.  Within a
 leaf a token that few documents carry at its place is a variable as well.  A
 line with its variables blanked is its template, and a template found in
 several documents is boilerplate: the first document keeps it, the others
@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from .storage import saved
 
 VARIABLE = "<*>"
+DIGITS = r"[^ 0-9]*[0-9][^ ]*"
 
 
 def drop_recurring_lines(docs: DataFrame, min_docs: int = 3, min_tokens: int = 3, depth: int = 3,
@@ -40,29 +41,36 @@ def drop_recurring_lines(docs: DataFrame, min_docs: int = 3, min_tokens: int = 3
 
 def _recurring(docs: DataFrame, min_docs: int, min_tokens: int, depth: int, fixed_share: float) -> DataFrame:
     """``row`` and ``at``, the places of the lines to drop."""
-    lines = docs.select("doc", "row", F.posexplode(F.split("text", "\n")).alias("at", "line"))
-    line = F.when(F.col("line").rlike("[0-9]"), F.regexp_replace("line", r"\S*[0-9]\S*", VARIABLE)).otherwise(F.col("line"))
-    lines = (lines.select("doc", "row", "at", F.btrim(line).alias("line"))
-             .withColumn("tokens", F.split("line", r"\s+")).filter(F.size("tokens") >= min_tokens)
-             .select("doc", "row", "at", "line",
-                     F.xxhash64(F.size("tokens"), F.slice("tokens", 1, depth)).alias("leaf")))
+    lines = docs.select("doc", "row", F.posexplode(F.split("text", "\n")).alias("at", "line")).withColumn("line", F.btrim("line"))
+    size = F.octet_length("line") - F.octet_length(F.replace("line", F.lit(" "), F.lit(""))) + 1
+    first = F.regexp_replace(F.substring_index("line", " ", depth), DIGITS, VARIABLE)
+    lines = lines.filter(size >= min_tokens).select(
+        "doc", "row", "at", F.xxhash64(size, first).alias("leaf"), F.xxhash64("line").alias("id"), "line")
     # Most leaves lie within one document; counted before the shuffle, they cost one short row each.
     leaves = (lines.groupBy("leaf").agg(F.min("doc").alias("low"), F.max("doc").alias("high"))
               .filter("low < high").select("leaf"))
     shared = saved(lines.join(leaves.hint("shuffle_hash"), "leaf"), "lines")
 
-    texts = (shared.select("leaf", "line", "doc").distinct().groupBy("leaf", "line")
-             .agg(F.count(F.lit(1)).alias("docs")))
-    tokens = texts.select("leaf", "line", "docs", F.posexplode(F.split("line", r"\s+")).alias("place", "token"))
+    # Only where the lines of a leaf differ is there a variable to find.
+    carriers = shared.select("leaf", "id", "doc").distinct().groupBy("leaf", "id").agg(F.count(F.lit(1)).alias("docs"))
+    mixed = (shared.groupBy("leaf").agg(F.min("id").alias("low"), F.max("id").alias("high"))
+             .filter("low < high").select("leaf"))
+    texts = shared.join(mixed, "leaf").groupBy("leaf", "id").agg(F.min("line").alias("line"))
+    masked = F.regexp_replace("line", DIGITS, VARIABLE)
+    tokens = saved(texts.join(carriers, ["leaf", "id"])
+                   .select("leaf", "id", "docs", F.posexplode(F.split(masked, " ")).alias("place", "token"))
+                   .withColumn("token", F.xxhash64("token")), "tokens")
     common = (tokens.groupBy("leaf", "place", "token").agg(F.sum("docs").alias("carried"))
-              .filter(F.col("carried") >= min_docs).select("leaf", "place", "token", F.lit(True).alias("fixed")))
-    placed = tokens.join(common, ["leaf", "place", "token"], "left").groupBy("leaf", "line").agg(
-        F.count("fixed").alias("fixed"), F.count(F.lit(1)).alias("size"),
-        F.array_sort(F.collect_list(F.struct("place", F.when(F.col("fixed"), F.col("token")).otherwise(VARIABLE).alias("token")))).alias("all"))
-    template = F.when((F.col("fixed") >= fixed_share * F.col("size")), F.array_join("all.token", " ")).otherwise(F.col("line"))
-    templates = placed.select("leaf", "line", F.xxhash64("leaf", template).alias("template"))
+              .filter(F.col("carried") >= min_docs).select("leaf", "place", "token"))
+    # A template is the set of its fixed tokens with their places.
+    templates = (tokens.join(common, ["leaf", "place", "token"]).groupBy("leaf", "id")
+                 .agg(F.count(F.lit(1)).alias("fixed"), F.sum(F.xxhash64("place", "token").cast("decimal(20,0)")).alias("template"))
+                 .join(tokens.groupBy("leaf", "id").agg(F.count(F.lit(1)).alias("size")), ["leaf", "id"])
+                 .filter(F.col("fixed") >= fixed_share * F.col("size"))
+                 .select("leaf", "id", F.xxhash64("leaf", "template").alias("template")))
 
-    found = saved(shared.join(templates, ["leaf", "line"]).select("template", "doc", "row", "at"), "templates")
+    found = saved(shared.select("leaf", "id", "doc", "row", "at").join(templates, ["leaf", "id"], "left")
+                  .select(F.coalesce("template", F.xxhash64("leaf", "id")).alias("template"), "doc", "row", "at"), "templates")
     recurring = (found.select("template", "doc").distinct().groupBy("template")
                  .agg(F.count(F.lit(1)).alias("docs"), F.min("doc").alias("first")).filter(F.col("docs") >= min_docs))
     return (found.join(recurring, "template").filter(F.col("doc") != F.col("first"))
