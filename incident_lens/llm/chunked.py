@@ -26,13 +26,14 @@ _encoders: dict[str, ChunkedEncoder] = {}
 class ChunkedEncoder:
     """Ids of texts as bytes, from the ids of their chunks.
 
-    ``encode_chunks`` gives the bytes of each of a list of strings.  About
+    ``encode_chunks`` gives the bytes of each of a list of strings.  A cheap
+    ``prepare`` may change texts, before they are cut, to others of equal ids.  About
     ``max_chunks`` chunks and ``max_bytes`` bytes are remembered at most.
     """
 
-    def __init__(self, encode_chunks: Callable[[list[str]], list[bytes]], max_chunks: int = 600_000,
-                 max_bytes: int = 48 << 20):
-        self.encode_chunks = encode_chunks
+    def __init__(self, encode_chunks: Callable[[list[str]], list[bytes]], prepare: Callable[[str], str] | None = None,
+                 max_chunks: int = 600_000, max_bytes: int = 48 << 20):
+        self.encode_chunks, self.prepare = encode_chunks, prepare
         self.max_chunks, self.max_bytes = max_chunks, max_bytes
         self.memory: dict[str, bytes | None] = {}
         self.held = 0
@@ -52,6 +53,8 @@ class ChunkedEncoder:
         if len(self.memory) > self.max_chunks or self.held > self.max_bytes:
             self.memory.clear()
             self.held = 0
+        if self.prepare is not None:
+            texts = [self.prepare(text) if text else text for text in texts]
         cut = [text.split(" ") if text else [""] for text in texts]
         firsts = [c.pop(0) for c in cut]
         self._learn(set().union(*cut))
@@ -88,8 +91,8 @@ def library_encoder(path: str) -> ChunkedEncoder:
         with open(path, encoding="utf-8") as file:
             description = json.load(file)
         plain = description["pre_tokenizer"]["type"] == "ByteLevel" and not description["normalizer"]
-        chunks = _rank_chunks(description["model"]["vocab"]) if plain else _library_chunks(path, description)
-        _encoders[path] = ChunkedEncoder(chunks)
+        _encoders[path] = ChunkedEncoder(*([_rank_chunks(description["model"]["vocab"])] if plain
+                                           else _library_chunks(path, description)))
     return _encoders[path]
 
 
@@ -115,19 +118,22 @@ def _byte_letters() -> list[str]:
     return [chr(b) if b in shown else chr(next(spare)) for b in range(256)]
 
 
-def _library_chunks(path: str, description: dict) -> Callable[[list[str]], list[bytes]]:
-    """Normalise and split as the file says, with short ways for plain words, then apply its BPE model."""
+def _library_chunks(path: str, description: dict) -> tuple[Callable[[list[str]], list[bytes]], Callable[[str], str]]:
+    """Normalise and split as the file says, with short ways for plain words, then apply its BPE model.
+
+    The second function puts Latin texts into lower case at once if the file's normaliser does just that to letters.
+    """
     import regex
     from tokenizers import Tokenizer
-    from tokenizers.pre_tokenizers import ByteLevel
 
     split = next((s["pattern"]["Regex"] for s in description["pre_tokenizer"].get("pretokenizers", []) if s["type"] == "Split"), None)
     find = regex.compile(split or BYTE_LEVEL_PATTERN).findall
     tokenizer = Tokenizer.from_file(path)
     tokenize = tokenizer.model.tokenize
     normalize = tokenizer.normalizer.normalize_str if tokenizer.normalizer else str
-    ascii_normal = str.lower if normalize("A") == "a" else str
-    letters = ByteLevel(add_prefix_space=False, use_regex=False).pre_tokenize_str
+    latin = "".join(map(chr, range(0x21, 0x100))).replace("\x85", "").replace("\xa0", "")
+    latin_normal = str.lower if normalize(latin) == latin.lower() else None
+    written = dict(enumerate(_byte_letters()))
     start = 0 if find(" a") == [" a"] else 1  # whether a word's piece keeps the space before it
     known: dict[str, bytes] = {}
 
@@ -136,14 +142,17 @@ def _library_chunks(path: str, description: dict) -> Callable[[list[str]], list[
         if ids is None:
             if len(known) > 300_000:
                 known.clear()
-            word = piece if piece.isascii() and piece.isalpha() else letters(piece)[0][0]
+            word = piece if piece.isascii() and piece.isalpha() else piece.encode("utf-8", "replace").decode("latin-1").translate(written)
             ids = known[piece] = array("I", [t.id for t in tokenize(word)]).tobytes()
         return ids
 
     def encode(chunks: list[str]) -> list[bytes]:
         out = []
         for chunk in chunks:
-            chunk = ascii_normal(chunk) if chunk.isascii() else normalize(chunk)
+            if latin_normal is None or not chunk.isascii() and max(chunk) > "\xff":
+                chunk = normalize(chunk)
+            else:
+                chunk = latin_normal(chunk)
             if chunk[1:].isalpha() and chunk[0] == " ":
                 out.append(piece_ids(chunk[start:]))
             elif chunk[1:-1].isalpha() and chunk[0] == " " and chunk[-1] in ".,":
@@ -152,4 +161,11 @@ def _library_chunks(path: str, description: dict) -> Callable[[list[str]], list[
                 out.append(b"".join(map(piece_ids, find(chunk))))
         return out
 
-    return encode
+    def prepare(text: str) -> str:
+        try:
+            text.encode("latin-1")
+        except UnicodeEncodeError:
+            return text
+        return text.lower()
+
+    return encode, prepare if latin_normal else str
