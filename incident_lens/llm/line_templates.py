@@ -61,7 +61,8 @@ def _recurring(docs: DataFrame, min_docs: int, min_tokens: int, depth: int, fixe
                    .select("leaf", "id", "docs", F.posexplode(F.split(masked, " ")).alias("place", "token"))
                    .withColumn("token", F.xxhash64("token")), "tokens")
     common = (tokens.groupBy("leaf", "place", "token").agg(F.sum("docs").alias("carried"))
-              .filter(F.col("carried") >= min_docs).select("leaf", "place", "token"))
+              .filter((F.col("carried") >= min_docs) & (F.col("token") != F.xxhash64(F.lit(VARIABLE))))
+              .select("leaf", "place", "token"))
     # A template is the set of its fixed tokens with their places.
     templates = (tokens.join(common, ["leaf", "place", "token"]).groupBy("leaf", "id")
                  .agg(F.count(F.lit(1)).alias("fixed"), F.sum(F.xxhash64("place", "token").cast("decimal(20,0)")).alias("template"))
