@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 # A finite decimal number: optional sign, digits with an optional point, an
 # optional exponent.  Words, comma decimals, NaN and Infinity do not match.
-DECIMAL_PATTERN = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?$"
+DECIMAL_PATTERN = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?\z"
 
 LAT_RANGE = (-90.0, 90.0)
 LON_RANGE = (-180.0, 180.0)

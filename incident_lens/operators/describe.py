@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from ..functions.features import spatial_bin
 from ..functions.numbers import round_half_even
+from ..session import allow_group_limit
 from ..sources.tables import ORDER_COLS
 from .dimension import bounded
 
@@ -180,6 +181,7 @@ def map_points(clean: DataFrame, k: int = 5000) -> DataFrame:
     group limit, which keeps only ``k`` rows per category inside each task
     before the shuffle, so a hot category never reaches one task whole.
     """
+    allow_group_limit(clean.sparkSession, k)
     cols = ["latitude", "longitude", "district_name", "hour"]
     base = clean.select("category", *cols, *ORDER_COLS)
     peaks = bounded(peak_hours(clean).select("category", F.col("peak_hour").alias("hour")))
@@ -247,3 +249,31 @@ def select_incidents(clean: DataFrame, category: str | None = None, hour: int |
     if hour is not None:
         out = out.filter(F.col("hour") == F.lit(int(hour)))
     return out
+
+
+def area_patterns(clean: DataFrame) -> DataFrame:
+    """Per category and district, beat and ward: size, arrest, domestic and weekend shares, peak hour and top place.
+
+    The incidents are counted once per area, hour and place; everything else
+    comes from those counts.  Rows without an area are left out of its level.
+    """
+    levels = F.explode(F.array(*[
+        F.struct(F.lit(level).alias("level"), F.col(c).cast("bigint").alias("area"))
+        for level, c in (("district", "district"), ("beat", "Beat"), ("ward", "Ward"))]))
+    by = ["category", "level", "area"]
+    weekend = F.dayofweek("ts").isin(1, 7)
+    cells = (clean.select("category", levels.alias("of"), "hour", F.col("Location_Description").alias("place"),
+                          "Arrest", "Domestic", weekend.alias("weekend"))
+             .select("category", "of.*", "hour", "place", "Arrest", "Domestic", "weekend").filter("area is not null")
+             .groupBy(*by, "hour", "place")
+             .agg(_count(), *[F.count_if(c).alias(c) for c in ("Arrest", "Domestic", "weekend")]))
+
+    def most(column: str) -> DataFrame:
+        """The value with most rows, the first in order on ties."""
+        counts = cells.filter(F.col(column).isNotNull()).groupBy(*by, column).agg(F.sum("n").alias("n"))
+        return counts.groupBy(*by).agg(F.min(F.struct(-F.col("n"), F.col(column)))[column].alias(f"top_{column}"))
+
+    shares = cells.groupBy(*by).agg(F.sum("n").alias("n"), *[
+        (100 * F.sum(c) / F.sum("n")).alias(f"{c.lower()}_pct") for c in ("Arrest", "Domestic", "weekend")])
+    return (shares.join(most("hour"), by, "left").join(most("place"), by, "left")
+            .select(*by, "n", "arrest_pct", "domestic_pct", "weekend_pct", F.col("top_hour").alias("peak_hour"), "top_place"))

@@ -14,13 +14,15 @@ from pyspark.errors import AnalysisException
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from ..operators import classify, evaluation
 from ..operators.dimension import bounded
+from ..session import allow_group_limit
 from ..sources.tables import ORDER_COLS, read_table
 from .store import IncidentStore
 
-_RUNS: dict[str, "ClassifierRun"] = {}
+_RUNS: dict[tuple[str, str], "ClassifierRun"] = {}
 _RUNS_LOCK = threading.Lock()
 
 METRIC_COLUMNS = ["accuracy", "precision", "recall", "f1"]
@@ -47,7 +49,10 @@ class ClassifierRun:
             frame = classify.classification_frame(self.clean)
             (classify.assign_split(frame).hint("rebalance", "category").write.mode("overwrite")
              .partitionBy("category").parquet(self.split_path))
-        self.split = spark.read.parquet(self.split_path)
+        stored = spark.read.parquet(self.split_path).schema
+        # Partition values are text: a category such as 0110 must not turn into a number.
+        self.split = spark.read.schema(StructType(
+            [StructField("category", StringType()) if f.name == "category" else f for f in stored])).parquet(self.split_path)
         self.train = self.split.filter(~F.col("is_test"))
         self.test = self.split.filter(F.col("is_test"))
         self.stats = _materialize_small(spark, classify.standardizer(self.train))
@@ -93,9 +98,11 @@ class ClassifierRun:
         if missing:
             fitted = classify.fit_per_category(missing, lambda c: self._fit(name, c))
             with self.lock:
-                for c, result in fitted.items():
-                    self.models[(name, c)] = result
-        return {c: self.models[(name, c)] for c in self.categories}
+                self.models |= {(name, c): result for c, result in fitted.items() if result[0] is not None}
+        else:
+            fitted = {}
+        # A failure is reported but not kept, so that the next call tries again.
+        return {c: self.models.get((name, c)) or fitted[c] for c in self.categories}
 
     # -- predictions -------------------------------------------------------------
     def _named(self, scored: DataFrame, label_col: str) -> DataFrame:
@@ -173,8 +180,9 @@ class ClassifierRun:
             cached = self.score_tables.get(name)
         if cached is None:
             cached = _materialize_small(self.spark, self._scores(name))
-            with self.lock:
-                self.score_tables[name] = cached
+            if cached.filter(F.col("error").isNotNull()).isEmpty():
+                with self.lock:
+                    self.score_tables[name] = cached
         return cached
 
     def _scores(self, name: str) -> DataFrame:
@@ -199,6 +207,8 @@ class ClassifierRun:
 
     def report_tables(self, name: str) -> dict[str, DataFrame]:
         scored, _ = self.model_predictions(name)
+        if scored is None:  # no category has a fitted model: every count is zero
+            scored = self.test.filter(F.lit(False)).withColumn("predicted", F.lit(None).cast("string"))
         counts = evaluation.confusion_counts(scored)
         return {"class_report": evaluation.class_report(counts, self.labels),
                 "confusion_matrix": evaluation.full_confusion(counts, self.labels)}
@@ -207,10 +217,11 @@ class ClassifierRun:
 def classifier_run(spark: SparkSession, folder: str) -> ClassifierRun:
     store = IncidentStore(spark)
     version = store.ensure(folder)
+    key = spark.sparkContext.applicationId, version  # fitted models end with their session
     with _RUNS_LOCK:
-        if version not in _RUNS:
-            _RUNS[version] = ClassifierRun(spark, folder)
-        return _RUNS[version]
+        if key not in _RUNS:
+            _RUNS[key] = ClassifierRun(spark, folder)
+        return _RUNS[key]
 
 
 # -- jobs ------------------------------------------------------------------------
@@ -277,6 +288,7 @@ def compare_classifiers(spark: SparkSession, folder: str, model: str = classify.
 
 
 def prediction_points_table(run: ClassifierRun, model: str = classify.DEFAULT_MODEL, k: int = 1500) -> DataFrame:
+    allow_group_limit(run.spark, k)
     w = Window.partitionBy("category").orderBy(*ORDER_COLS)
     first = run.split.withColumn("seq", F.row_number().over(w)).filter(F.col("seq") <= k)
     locations = run.clean.select("category", *ORDER_COLS, "latitude", "longitude")
@@ -289,6 +301,8 @@ def prediction_points_table(run: ClassifierRun, model: str = classify.DEFAULT_MO
         scored = run.naive_bayes_predictions(first)
     else:
         scored, _ = run.model_predictions(model, rows_for)
+        if scored is None:
+            scored = first.filter(F.lit(False)).withColumn("predicted", F.lit(None).cast("string"))
     return scored.select("category", F.col("seq").cast("int"), "latitude", "longitude", "hour", "district_name",
                          "predicted", (F.col("predicted") == F.col("district_name")).alias("is_correct"))
 

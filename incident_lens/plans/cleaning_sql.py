@@ -262,3 +262,25 @@ SELECT per.category, per.records,
        b.district_name AS top_district_name, b.n AS top_n,
        round_even(100.0 * b.n / b.total * 100, 0) / 100 AS top_pct
 FROM per JOIN peaks p USING (category) JOIN busiest b USING (category) ORDER BY per.category"""
+
+NAMED_CLEANING_REPORT_SQL = f"WITH {flagged_cte('crime_reports_named', named=True)}" + _REPORT_SELECT
+
+AREA_PATTERNS_SQL = CLEAN_CTE + """,
+areas AS (
+  SELECT *, 'district' AS level, CAST(district AS BIGINT) AS area FROM clean
+  UNION ALL SELECT *, 'beat', CAST(Beat AS BIGINT) FROM clean
+  UNION ALL SELECT *, 'ward', CAST(Ward AS BIGINT) FROM clean),
+hours AS (
+  SELECT category, level, area, hour, row_number() OVER (PARTITION BY category, level, area ORDER BY count(*) DESC, hour) AS k
+  FROM areas WHERE hour IS NOT NULL GROUP BY category, level, area, hour),
+places AS (
+  SELECT category, level, area, Location_Description AS place,
+         row_number() OVER (PARTITION BY category, level, area ORDER BY count(*) DESC, Location_Description) AS k
+  FROM areas WHERE Location_Description IS NOT NULL GROUP BY category, level, area, Location_Description)
+SELECT a.category, a.level, a.area, count(*) AS n, 100.0 * count(*) FILTER (WHERE Arrest) / count(*) AS arrest_pct,
+       100.0 * count(*) FILTER (WHERE Domestic) / count(*) AS domestic_pct,
+       100.0 * count(*) FILTER (WHERE dayofweek(ts) IN (0, 6)) / count(*) AS weekend_pct,
+       any_value(h.hour) AS peak_hour, any_value(p.place) AS top_place
+FROM areas a LEFT JOIN hours h ON h.k = 1 AND (a.category, a.level, a.area) = (h.category, h.level, h.area)
+LEFT JOIN places p ON p.k = 1 AND (a.category, a.level, a.area) = (p.category, p.level, p.area)
+WHERE a.area IS NOT NULL GROUP BY a.category, a.level, a.area"""

@@ -74,3 +74,8 @@ def density_grid(spark: SparkSession, folder: str) -> DataFrame:
 
 def category_dashboard(spark: SparkSession, folder: str) -> DataFrame:
     return describe.category_dashboard(clean_table(spark, folder))
+
+
+def area_patterns(spark: SparkSession, folder: str) -> DataFrame:
+    """How incidents of each category spread over districts, beats and wards, and what marks them there."""
+    return describe.area_patterns(IncidentStore(spark).clean_table(folder))

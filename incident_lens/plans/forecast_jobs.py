@@ -203,8 +203,9 @@ class ForecastRun:
             "category", F.lit(None).cast("int").alias("position"), F.lit(None).cast("string").alias("model"),
             *[F.lit(None).cast("double").alias(c) for c in ("mae", "rmse", "r2")],
             F.lit(None).cast("boolean").alias("is_best"), F.lit(None).cast("boolean").alias("is_selected"), "error")
-        board.unionByName(untrainable).coalesce(1).write.mode("overwrite").parquet(path)
         self.refit()
+        # Written last: a stored leaderboard says that the refitted models are stored too.
+        board.unionByName(untrainable).coalesce(1).write.mode("overwrite").parquet(path)
         return self.spark.read.parquet(path)
 
     def refit(self) -> None:
@@ -260,9 +261,10 @@ class ForecastRun:
 def forecast_run(spark: SparkSession, folder: str) -> ForecastRun:
     version = IncidentStore(spark).ensure(folder)
     with _LOCK:
-        if version not in _RUNS:
-            _RUNS[version] = ForecastRun(spark, folder)
-        return _RUNS[version]
+        key = spark.sparkContext.applicationId, version  # cached tables end with their session
+        if key not in _RUNS:
+            _RUNS[key] = ForecastRun(spark, folder)
+        return _RUNS[key]
 
 
 # -- series and feature jobs ------------------------------------------------------

@@ -14,8 +14,6 @@ anything.
 
 from __future__ import annotations
 
-import time
-
 from pyspark import StorageLevel
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -49,12 +47,6 @@ CLEAN_SCHEMA = StructType([
     StructField("category", StringType()),
 ])
 
-# Fingerprints computed in this process, with the time they were taken.  A
-# listing is reused for a short while so a burst of jobs lists the input once;
-# after that the files are listed again, so new exports are picked up.
-_VERSION_CACHE: dict[tuple, tuple[float, str]] = {}
-FINGERPRINT_TTL_SECONDS = 300.0
-
 # Layout of the stored tables.  It is part of every stored path, so tables
 # written by an older layout are never read back by newer code.
 STORE_LAYOUT = "layout-2"
@@ -81,13 +73,7 @@ class IncidentStore:
     # -- versions -----------------------------------------------------------
     def version(self, folder: str, source: str, extra: tuple[str, ...]) -> str:
         paths = [table_path(folder, source)] + [table_path(folder, name) for name in extra]
-        key = (self.root, tuple(paths))
-        now = time.monotonic()
-        cached = _VERSION_CACHE.get(key)
-        if cached is None or now - cached[0] > FINGERPRINT_TTL_SECONDS:
-            cached = (now, f"{source}-{files_fingerprint(self.spark, paths)}")
-            _VERSION_CACHE[key] = cached
-        return cached[1]
+        return f"{source}-{files_fingerprint(self.spark, paths)}"
 
     def version_path(self, version: str, *parts: str) -> str:
         return join_path(self.root, version, *parts)

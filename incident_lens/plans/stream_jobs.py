@@ -1,23 +1,25 @@
 """Streaming jobs over the raw report files of a folder.
 
-Outputs and checkpoints live under the shared working folder, keyed by the
-input's fingerprint, so running a job again resumes from its checkpoint
-instead of starting over.
+Outputs and checkpoints live under the shared working folder, in one place
+per source folder, so running a job again after more files have arrived reads
+only the new ones.
 """
 
 from __future__ import annotations
 
+from hashlib import sha256
+
 from pyspark.sql import DataFrame, SparkSession
 
 from ..operators.cleaning import CLEAN_COLUMNS
+from ..session import join_path
 from ..streaming import ingest
 from .store import CLEAN_SCHEMA, IncidentStore
 
 
 def _root(spark: SparkSession, folder: str, name: str) -> str:
-    store = IncidentStore(spark)
-    version = store.version(folder, "crime_reports", ("districts",))
-    return store.version_path(version, "streams", name)
+    source = sha256(ingest.source_path(folder).encode()).hexdigest()[:24]
+    return join_path(IncidentStore(spark).root, "streams", source, name)
 
 
 def stream_clean_ingest(spark: SparkSession, folder: str) -> DataFrame:

@@ -9,7 +9,6 @@ a fresh temporary folder.
 
 from __future__ import annotations
 
-import os
 import tempfile
 
 from pyspark.sql import SparkSession
@@ -77,18 +76,16 @@ def workspace_root(spark: SparkSession) -> str:
     return root
 
 
+def allow_group_limit(spark: SparkSession, k: int) -> None:
+    """Let Spark cut groups to their first ``k`` rows before the shuffle; by default it does so up to 1,000 rows."""
+    key = "spark.sql.optimizer.windowGroupLimitThreshold"
+    if int(spark.conf.get(key, "1000")) < k:
+        spark.conf.set(key, str(k))
+
+
 def join_path(root: str, *parts: str) -> str:
     """Join path parts with '/', keeping URI schemes such as file: or s3a:."""
     out = root.rstrip("/")
     for part in parts:
         out = out + "/" + str(part).strip("/")
     return out
-
-
-def local_path(path: str) -> str | None:
-    """The local file-system form of a path, or None for remote storage."""
-    if path.startswith("file:"):
-        return path[len("file:"):].replace("///", "/", 1) if path.startswith("file:///") else path[len("file:"):]
-    if "://" in path:
-        return None
-    return os.path.abspath(path)

@@ -27,7 +27,7 @@ STREAM_REPORT_COLUMNS = [c for c in REPORT_COLUMNS
                                       "null_district")]
 
 
-def raw_stream(spark: SparkSession, path: str, schema, files_per_batch: int = 1) -> DataFrame:
+def raw_stream(spark: SparkSession, path: str, schema, files_per_batch: int = 1000) -> DataFrame:
     """Raw report files at ``path`` as a stream, a few files per micro-batch.
 
     ``path`` is normally a folder that export files land in.  When it names a
@@ -53,7 +53,7 @@ def clean_stream(stream: DataFrame, districts: DataFrame) -> DataFrame:
 
 
 def run_clean_ingest(spark: SparkSession, source: str, districts: DataFrame, out: str, checkpoint: str,
-                     files_per_batch: int = 1) -> None:
+                     files_per_batch: int = 1000) -> None:
     """Process every file available at ``source`` and append clean rows to ``out`` by category."""
     schema = spark.read.parquet(source).schema
     query = (clean_stream(raw_stream(spark, source, schema, files_per_batch), districts)
@@ -83,7 +83,7 @@ def report_streams(stream: DataFrame, districts: DataFrame) -> tuple[DataFrame,
 
 
 def run_cleaning_report(spark: SparkSession, source: str, districts: DataFrame, out: str, checkpoint: str,
-                        files_per_batch: int = 1) -> None:
+                        files_per_batch: int = 1000) -> None:
     """Keep both running aggregates of ``source`` up to date under ``out``.
 
     Each micro-batch of a complete-mode aggregate is the whole current

@@ -34,6 +34,8 @@ ORACLE_CASES = [
     (describe_jobs.map_extent, cleaning_sql.MAP_EXTENT_SQL),
     (describe_jobs.density_grid, cleaning_sql.DENSITY_GRID_SQL),
     (describe_jobs.category_dashboard, cleaning_sql.CATEGORY_DASHBOARD_SQL),
+    (describe_jobs.area_patterns, cleaning_sql.AREA_PATTERNS_SQL),
+    (cleaning_jobs.named_cleaning_report, cleaning_sql.NAMED_CLEANING_REPORT_SQL),
 ]
 
 
