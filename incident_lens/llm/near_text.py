@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from .components import connected_components
 from .storage import saved
 
+#: Texts of similarity 0.8 miss each other in every band about once in 14,000 times.
 BANDS, ROWS = 24, 5
 _BASE = 0x9E3779B97F4A7C15
 _powers: list[np.ndarray] = [np.ones(1, np.uint64), np.ones(1, np.uint64)]
@@ -156,12 +157,13 @@ def near_duplicates(docs: DataFrame, threshold: float = 0.8, words: int = 5, id_
     # Equal texts go through the comparison as one.
     equal = saved(signed.groupBy("digest").agg(F.min("doc_id").alias("doc")), "equal")
     members = signed.select("doc_id", "digest").join(equal, "digest").select(F.col("doc_id").alias("a"), F.col("doc").alias("b"))
-    first = signed.join(equal.withColumnRenamed("digest", "_digest"), (F.col("doc_id") == F.col("doc")) & (F.col("digest") == F.col("_digest")))
-    first = saved(first.dropDuplicates(["doc"]).select("doc", "buckets", "shingles"), "texts")
-    rows = first.select("doc", F.explode("buckets").alias("bucket"))
+    rows = (signed.select("doc_id", "digest", "buckets").join(equal, "digest").filter(F.col("doc_id") == F.col("doc"))
+            .select("doc", F.explode("buckets").alias("bucket")).distinct())
+    sets = signed.select(F.col("doc_id").alias("doc"), "shingles")
     sizes = rows.groupBy("bucket").agg(F.count(F.lit(1)).alias("n")).filter("n > 1").select("bucket")
     open_rows = saved(rows.join(sizes, "bucket"), "buckets")
 
+    # One document stands for a bucket at first: what it joins needs no further comparison.
     links, hubs = None, 1
     while not open_rows.isEmpty():
         groups = connected_components(links) if links is not None else None
@@ -178,7 +180,7 @@ def near_duplicates(docs: DataFrame, threshold: float = 0.8, words: int = 5, id_
         pairs = (open_rows.join(centres.toDF(*[f"_{c}" for c in open_rows.columns]).withColumnRenamed("_bucket", "bucket"), "bucket")
                  .filter("component != _component")
                  .select(F.least("doc", "_doc").alias("a"), F.greatest("doc", "_doc").alias("b")).distinct())
-        found = saved(_similar(pairs, first, threshold), "links")
+        found = saved(_similar(pairs, sets, threshold), "links")
         links = found if links is None else links.union(found)
         open_rows = open_rows.join(centres.select("doc", "bucket"), ["doc", "bucket"], "left_anti").select("doc", "bucket")
         hubs = 16 if hubs == 1 else hubs * 4
