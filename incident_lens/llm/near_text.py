@@ -6,9 +6,11 @@ keeps the earliest.  Two documents agree in a register with the probability
 Jaccard similarity of their weighted shingles.  Processes end once every
 register is taken and no later arrival can matter.
 
-Registers are banded into buckets.  Documents that share a bucket are compared
-by their whole shingle sets, first with one document of the bucket, then with
-more of them, until all documents of a bucket are in one group or compared.
+Registers are banded into buckets.  Every document is first compared, by its
+whole shingle set, with the most central document of each of its buckets.
+That joins most near copies.  Buckets that still hold several groups may be
+crowds of texts below the threshold, so their documents are compared only where
+their rarest shingles meet: texts above the threshold always share one of those.
 """
 
 from __future__ import annotations
@@ -26,6 +28,8 @@ from .storage import saved
 
 #: Texts of similarity 0.8 miss each other in every band about once in 14,000 times.
 BANDS, ROWS = 24, 5
+#: Shingles are counted in so many cells, a power of two; shared cells cost comparisons, never links.
+CELL_BITS = 20
 _BASE = 0x9E3779B97F4A7C15
 _powers: list[np.ndarray] = [np.ones(1, np.uint64), np.ones(1, np.uint64)]
 
@@ -144,6 +148,60 @@ def _similar(pairs: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
             .select("a", "b", "of_a", "of_b").mapInArrow(compare, "a long, b long"))
 
 
+def _rare_shingles(sets: DataFrame, threshold: float) -> DataFrame:
+    """The rarest shingles of every document, enough for similar documents to share one.
+
+    ``place`` is a shingle's place in its document, in an order from rare to
+    common that all documents follow.  Shingles of one document alone are left out.
+    """
+    cell = np.uint32(32 - CELL_BITS)
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(1 << CELL_BITS, np.int64)
+        for batch in batches:
+            for items in batch.column(0):
+                total += np.bincount(np.frombuffer(items.as_buffer(), "<u4") >> cell, minlength=len(total))
+        cells = np.flatnonzero(total)
+        yield pa.RecordBatch.from_arrays([pa.array(cells), pa.array(total[cells])], names=["cell", "n"])
+
+    found = sets.select("shingles").mapInArrow(count, "cell long, n long").groupBy("cell").agg(F.sum("n").alias("n")).toPandas()
+    counts = np.zeros(1 << CELL_BITS, np.int64)
+    counts[found["cell"]] = found["n"]
+    shared = sets.sparkSession.sparkContext.broadcast(counts)
+
+    def pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            picked = []
+            for items in batch.column(2):
+                items = np.frombuffer(items.as_buffer(), "<u4")
+                often = shared.value[items >> cell]
+                order = np.lexsort((items, often))[:len(items) - int(np.ceil(threshold * len(items) - 1e-9)) + 1]
+                places = np.flatnonzero(often[order] > 1)
+                picked.append((items[order[places]].astype(np.int64), places, np.full(len(places), len(items))))
+            if picked:
+                row = pa.array(np.repeat(np.arange(len(picked)), [len(p[1]) for p in picked]))
+                yield pa.RecordBatch.from_arrays(
+                    [*(pa.array(np.concatenate(c)) for c in zip(*picked)), batch.column(0).take(row), batch.column(1).take(row)],
+                    names=["shingle", "place", "size", "doc", "component"])
+
+    return sets.select("doc", "component", "shingles").mapInArrow(
+        pick, "shingle long, place long, size long, doc long, component long")
+
+
+def _meeting(rare: DataFrame, threshold: float) -> DataFrame:
+    """Pairs of documents of different groups that can still be similar, given where a rare shingle stands in both."""
+    # Pairs within the largest group of a shingle need no look, so only the others start one.
+    largest = (rare.groupBy("shingle", "component").agg(F.count(F.lit(1)).alias("n"))
+               .groupBy("shingle").agg(F.max_by("component", "n").alias("largest"), F.count(F.lit(1)).alias("groups"))
+               .filter("groups > 1").select("shingle", "largest"))
+    others = rare.join(largest, "shingle").filter("component != largest").drop("largest")
+    others = others.toDF(*[f"_{c}" for c in others.columns])
+    common = F.least(F.col("size") - F.col("place"), F.col("_size") - F.col("_place"))  # shingles that both can share
+    return (rare.join(others, (F.col("shingle") == F.col("_shingle")) & (F.col("component") != F.col("_component"))
+                      & (common * (1 + threshold) >= threshold * (F.col("size") + F.col("_size")) - 1e-6))
+            .select(F.least("doc", "_doc").alias("a"), F.greatest("doc", "_doc").alias("b")).distinct())
+
+
 def near_duplicates(docs: DataFrame, threshold: float = 0.8, words: int = 5, id_col: str = "doc_id",
                     text_col: str = "text") -> DataFrame:
     """Group documents whose sets of word shingles are similar, directly or through others.
@@ -159,32 +217,25 @@ def near_duplicates(docs: DataFrame, threshold: float = 0.8, words: int = 5, id_
     members = signed.select("doc_id", "digest").join(equal, "digest").select(F.col("doc_id").alias("a"), F.col("doc").alias("b"))
     rows = (signed.select("doc_id", "digest", "buckets").join(equal, "digest").filter(F.col("doc_id") == F.col("doc"))
             .select("doc", F.explode("buckets").alias("bucket")).distinct())
-    sets = signed.select(F.col("doc_id").alias("doc"), "shingles")
-    sizes = rows.groupBy("bucket").agg(F.count(F.lit(1)).alias("n")).filter("n > 1").select("bucket")
-    open_rows = saved(rows.join(sizes, "bucket"), "buckets")
-
-    # One document stands for a bucket at first: what it joins needs no further comparison.
-    links, hubs = None, 1
-    while not open_rows.isEmpty():
-        groups = connected_components(links) if links is not None else None
-        if groups is not None:
-            open_rows = open_rows.join(groups.select(F.col("id").alias("doc"), "component"), "doc", "left") \
-                .select("doc", "bucket", F.coalesce("component", "doc").alias("component"))
-            mixed = (open_rows.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high"))
-                     .filter("low < high").select("bucket"))
-            open_rows = saved(open_rows.join(mixed, "bucket"), "buckets")
-        else:
-            open_rows = open_rows.withColumn("component", F.col("doc"))
-        place = F.row_number().over(Window.partitionBy("bucket").orderBy(F.xxhash64("doc"), "doc"))
-        centres = open_rows.withColumn("place", place).filter(F.col("place") <= hubs).drop("place")
-        pairs = (open_rows.join(centres.toDF(*[f"_{c}" for c in open_rows.columns]).withColumnRenamed("_bucket", "bucket"), "bucket")
-                 .filter("component != _component")
-                 .select(F.least("doc", "_doc").alias("a"), F.greatest("doc", "_doc").alias("b")).distinct())
-        found = saved(_similar(pairs, sets, threshold), "links")
-        links = found if links is None else links.union(found)
-        open_rows = open_rows.join(centres.select("doc", "bucket"), ["doc", "bucket"], "left_anti").select("doc", "bucket")
-        hubs = 16 if hubs == 1 else hubs * 4
-    edges = members if links is None else members.union(links)
+    sizes = rows.groupBy("bucket").agg(F.count(F.lit(1)).alias("n")).filter("n > 1")
+    # A document whose buckets are full is like many others.
+    open_rows = saved(rows.join(sizes, "bucket").withColumn("weight", F.sum("n").over(Window.partitionBy("doc")))
+                      .select("doc", "bucket", "weight"), "buckets")
+    sets = saved(signed.select(F.col("doc_id").alias("doc"), "shingles")
+                 .join(open_rows.select("doc").distinct(), "doc", "left_semi"), "shingles")
+    centres = open_rows.groupBy("bucket").agg(F.max_by("doc", F.struct("weight", "doc")).alias("centre"))
+    pairs = (open_rows.join(centres, "bucket").filter("doc != centre")
+             .select(F.least("doc", "centre").alias("a"), F.greatest("doc", "centre").alias("b")).distinct())
+    links = saved(_similar(pairs, sets, threshold), "links")
+
+    groups = connected_components(links)
+    placed = (open_rows.join(groups.select(F.col("id").alias("doc"), "component"), "doc", "left")
+              .select("doc", "bucket", F.coalesce("component", "doc").alias("component")))
+    mixed = (placed.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high"))
+             .filter("low < high").select("bucket"))
+    crowds = saved(sets.join(placed.join(mixed, "bucket").select("doc", "component").distinct(), "doc"), "crowds")
+    rare = saved(_rare_shingles(crowds, threshold), "rare")
+    edges = members.union(links).union(_similar(_meeting(rare, threshold), crowds, threshold))
     groups = connected_components(edges)
     return (signed.select("doc_id").join(groups, F.col("doc_id") == F.col("id"), "left")
             .select("doc_id", F.coalesce("component", "doc_id").alias("component_id"))
