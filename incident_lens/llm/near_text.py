@@ -28,8 +28,6 @@ from .storage import saved
 
 #: Texts of similarity 0.8 miss each other in every band about once in 14,000 times.
 BANDS, ROWS = 24, 5
-#: Shingles are counted in so many cells, a power of two; shared cells cost comparisons, never links.
-CELL_BITS = 20
 _BASE = 0x9E3779B97F4A7C15
 _powers: list[np.ndarray] = [np.ones(1, np.uint64), np.ones(1, np.uint64)]
 
@@ -152,40 +150,27 @@ def _rare_shingles(sets: DataFrame, threshold: float) -> DataFrame:
     """The rarest shingles of every document, enough for similar documents to share one.
 
     ``place`` is a shingle's place in its document, in an order from rare to
-    common that all documents follow.  Shingles of one document alone are left out.
+    common that all documents follow.  Shingles of one document alone come
+    first and are left out.
     """
-    cell = np.uint32(32 - CELL_BITS)
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(1 << CELL_BITS, np.int64)
-        for batch in batches:
-            for items in batch.column(0):
-                total += np.bincount(np.frombuffer(items.as_buffer(), "<u4") >> cell, minlength=len(total))
-        cells = np.flatnonzero(total)
-        yield pa.RecordBatch.from_arrays([pa.array(cells), pa.array(total[cells])], names=["cell", "n"])
-
-    found = sets.select("shingles").mapInArrow(count, "cell long, n long").groupBy("cell").agg(F.sum("n").alias("n")).toPandas()
-    counts = np.zeros(1 << CELL_BITS, np.int64)
-    counts[found["cell"]] = found["n"]
-    shared = sets.sparkSession.sparkContext.broadcast(counts)
-
-    def pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            picked = []
-            for items in batch.column(2):
-                items = np.frombuffer(items.as_buffer(), "<u4")
-                often = shared.value[items >> cell]
-                order = np.lexsort((items, often))[:len(items) - int(np.ceil(threshold * len(items) - 1e-9)) + 1]
-                places = np.flatnonzero(often[order] > 1)
-                picked.append((items[order[places]].astype(np.int64), places, np.full(len(places), len(items))))
-            if picked:
-                row = pa.array(np.repeat(np.arange(len(picked)), [len(p[1]) for p in picked]))
+            for i in range(0, batch.num_rows, 500):
+                part = batch.slice(i, 500)
+                items = [np.frombuffer(x.as_buffer(), "<u4") for x in part.column(2)]
+                sizes = np.array([len(x) for x in items])
+                row = pa.array(np.repeat(np.arange(len(items)), sizes))
                 yield pa.RecordBatch.from_arrays(
-                    [*(pa.array(np.concatenate(c)) for c in zip(*picked)), batch.column(0).take(row), batch.column(1).take(row)],
-                    names=["shingle", "place", "size", "doc", "component"])
-
-    return sets.select("doc", "component", "shingles").mapInArrow(
-        pick, "shingle long, place long, size long, doc long, component long")
+                    [pa.array(np.concatenate(items).astype(np.int64)), pa.array(np.repeat(sizes, sizes)),
+                     part.column(0).take(row), part.column(1).take(row)], names=["shingle", "size", "doc", "component"])
+
+    every = sets.select("doc", "component", "shingles").mapInArrow(spread, "shingle long, size long, doc long, component long")
+    often = every.groupBy("shingle").agg(F.count(F.lit(1)).alias("often")).filter("often > 1")
+    own = Window.partitionBy("doc")
+    place = F.col("size") - F.count(F.lit(1)).over(own) + F.row_number().over(own.orderBy("often", "shingle")) - 1
+    return (every.join(often, "shingle").withColumn("place", place)
+            .filter(F.col("place") <= (1 - threshold) * F.col("size") + 1e-6)
+            .select("shingle", "place", "size", "doc", "component"))
 
 
 def _meeting(rare: DataFrame, threshold: float) -> DataFrame:
