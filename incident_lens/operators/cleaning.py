@@ -190,8 +190,11 @@ def clean(raw: DataFrame, districts: DataFrame, aliases: DataFrame | None = None
     return clean_from_flags(flag_reports(raw, districts, aliases, district_kind))
 
 
-def report_from_flags(flagged: DataFrame) -> DataFrame:
-    """The one-row cleaning report: raw-row profile, post-dedup validity and the funnel."""
+def report_from_flags(flagged: DataFrame, *keys: str) -> DataFrame:
+    """The cleaning report: raw-row profile, post-dedup validity and the funnel.
+
+    One row, or one row for each value of ``keys``.
+    """
     copies = F.col("copies")
 
     def raw_count(cond):
@@ -200,7 +203,7 @@ def report_from_flags(flagged: DataFrame) -> DataFrame:
     def distinct_count(cond):
         return F.count_if(cond).cast("bigint")
 
-    agg = flagged.agg(
+    agg = flagged.groupBy(*keys).agg(
         F.coalesce(F.sum(copies), F.lit(0)).cast("bigint").alias("original_rows"),
         F.coalesce(F.sum(copies - 1), F.lit(0)).cast("bigint").alias("duplicate_rows"),
         raw_count(F.col("Date").isNull()).alias("null_date"),
@@ -218,7 +221,7 @@ def report_from_flags(flagged: DataFrame) -> DataFrame:
         distinct_count(F.col("required_ok") & ~F.col("district_ok")).alias("invalid_district_rows"),
         distinct_count(F.col("required_ok") & F.col("district_ok")).alias("clean_rows"),
     )
-    return agg.withColumn("removed_rows", F.col("original_rows") - F.col("clean_rows")).select(*REPORT_COLUMNS)
+    return agg.withColumn("removed_rows", F.col("original_rows") - F.col("clean_rows")).select(*keys, *REPORT_COLUMNS)
 
 
 def cleaning_report(raw: DataFrame, districts: DataFrame, aliases: DataFrame | None = None,

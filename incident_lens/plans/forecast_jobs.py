@@ -402,6 +402,14 @@ def all_targets(run: ForecastRun) -> DataFrame:
     return series.target_features(run.state, run.centroids, run.codes, run.targets)
 
 
+def forecast_period(run: ForecastRun, category: str, year: int, month: int, model: str | None = None) -> DataFrame:
+    """Graded forecasts of every district of a category for any month, by the selected or a named model."""
+    run.leaderboard()
+    period = [(category, year, month)] if category in run.ok else []
+    targets = run.spark.createDataFrame(period, "category string, year int, month int")
+    return forecast_table(run, series.target_features(run.state, run.centroids, run.codes, targets), model)
+
+
 def forecast_all_districts(spark: SparkSession, folder: str) -> DataFrame:
     """Next-period forecast and risk grade of every district of every trained category."""
     run = forecast_run(spark, folder)
@@ -413,16 +421,20 @@ def forecast_all_districts(spark: SparkSession, folder: str) -> DataFrame:
 
 def district_trends(spark: SparkSession, folder: str) -> DataFrame:
     """Actual monthly counts beside the selected model's in-sample fitted counts."""
-    run = forecast_run(spark, folder)
+    return trend_table(forecast_run(spark, folder)).orderBy("category", "district_name", "year", "month")
+
+
+def trend_table(run: ForecastRun, category: str | None = None, model: str | None = None) -> DataFrame:
+    """Actual and fitted monthly counts of all categories or one, by the selected or a named model."""
     run.leaderboard()
-    ok = bounded(spark.createDataFrame([(c,) for c in run.ok] or [("",)], "category string"))
+    wanted = [(c,) for c in run.ok if category in (None, c)]
+    ok = bounded(run.spark.createDataFrame(wanted, "category string"))
     rows = run.features.join(ok, "category", "left_semi")
     scored = run.score(rows.select(*KEYS, "n", *[c for c in series.FEATURES if c not in KEYS]))
-    pick = run.selection()
+    pick = run.selection() if model is None else run.selection().withColumn("selected_model", F.lit(model))
     chosen = scored.join(bounded(pick), (scored["category"] == pick["category"])
                          & (scored["model"] == pick["selected_model"])).drop(pick["category"])
     return chosen.select("category", "district_name", F.col("year").cast("int"), F.col("month").cast("int"),
                          period_label(F.col("year"), F.col("month")).alias("label"),
                          month_name(F.col("month")).alias("month_name"), F.col("n").cast("double").alias("actual"),
-                         round_half_even(F.col("predicted"), 2).alias("fitted")) \
-        .orderBy("category", "district_name", "year", "month")
+                         round_half_even(F.col("predicted"), 2).alias("fitted"))

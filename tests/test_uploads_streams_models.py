@@ -13,7 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from incident_lens.operators import cleaning
-from incident_lens.plans import classify_jobs, export_jobs, forecast_jobs, upload_jobs
+from incident_lens.plans import classify_jobs, export_jobs, forecast_jobs, hotspot_jobs, upload_jobs
 from incident_lens.sources import uploads
 from incident_lens.sources.tables import RAW_REPORT_COLUMNS
 from incident_lens.streaming import ingest
@@ -63,6 +63,10 @@ def _files(spark):
         (3, "c.txt", b"whatever"),
         (4, "d.csv", b"ID,Date,Latitude\n1,2023-01-01 10:00:00,41\n"),
         (5, "e.csv", b"ID,Date,Latitude,Longitude,Description,District\n"),
+        (6, "damaged.xlsx", b"PK no workbook"),
+        (7, "notes.csv", b"Date,Latitude,Longitude,Description,District,Note\n"
+                         + b"2023-01-16 09:30:00,41.9,-87.6,FRAUD,1,one\n" * 2
+                         + b"2023-01-16 09:30:00,41.9,-87.6,FRAUD,1," + b"long" * 50_000 + b"\n"),
     ]
     return spark.createDataFrame(
         [(i, n, "2024-01-01 00:00:00", c) for i, n, c in rows],
@@ -92,6 +96,23 @@ def test_ingest_outcomes(spark, monkeypatch):
     assert out[5].status == "rejected" and out[5].error == upload_jobs.NO_ROWS
     assert out[1].format == "csv" and out[1].original_rows == 4
     assert out[2].status == "accepted" and out[2].clean_rows == 2
+    assert out[6].status == "rejected" and out[6].error.startswith(uploads.UNREADABLE) and out[6].original_rows is None
+    # Rows that differ in a column the library does not know are no repeats.
+    assert (out[7].status, out[7].original_rows, out[7].clean_rows) == ("accepted", 3, 2)
+
+
+def test_forecast_report_holds_one_period_and_model(spark, small_folder):
+    run = forecast_jobs.forecast_run(spark, small_folder)
+    run.leaderboard()
+    category = sorted(run.ok)[0]
+    district = run.state.filter(F.col("category") == category).first()["district_name"]
+    parts = {}
+    for r in hotspot_jobs.report_sections(run, category, district, 2027, 3, "Linear Regression").collect():
+        parts.setdefault(r["section"], []).append(json.loads(r["record"]))
+    assert {(r["year"], r["month"], r["model"]) for r in parts["all_districts"]} == {(2027, 3, "Linear Regression")}
+    assert parts["prediction"] == [r for r in parts["all_districts"] if r["district_name"] == district] != []
+    assert [r["model"] for r in parts["leaderboard"] if r["is_active"]] == ["Linear Regression"]
+    assert len(parts["map"]) == len(parts["all_districts"]) and {r["district_name"] for r in parts["trend"]} == {district}
 
 
 def test_json_export_round_trip(spark, small_folder):
