@@ -57,11 +57,11 @@ class ForecastRun:
         self.version = self.store.ensure(folder)
         self.clean = self.store.clean_table(folder)
         self.monthly = self._table("monthly", lambda: series.monthly_series(self.clean))
-        self.codes = series.district_codes(self.monthly)
+        self.codes = self._table("codes", lambda: series.district_codes(self.monthly))
         self.features = self._table("features", lambda: series.forecast_features(self.monthly, self.codes))
-        self.state = series.latest_state(self.monthly)
-        self.centroids = describe.district_centroids(self.clean)
-        self.thresholds = risk.risk_thresholds(self.features)
+        self.state = self._table("state", lambda: series.latest_state(self.monthly))
+        self.centroids = self._table("centroids", lambda: describe.district_centroids(self.clean))
+        self.thresholds = self._table("thresholds", lambda: risk.risk_thresholds(self.features))
         self.targets = series.forecast_targets(self.monthly)
         trainable = series.trainable_categories(self.monthly, self.features)
         self.trainable = self.spark.createDataFrame(trainable.collect(), trainable.schema)
@@ -78,7 +78,7 @@ class ForecastRun:
         try:
             return self.spark.read.parquet(path)
         except AnalysisException:
-            build().coalesce(8).write.mode("overwrite").parquet(path)
+            build().write.mode("overwrite").parquet(path)
             return self.spark.read.parquet(path)
 
     def _exists(self, path: str) -> bool:
@@ -89,29 +89,27 @@ class ForecastRun:
             return False
 
     # -- fitting -------------------------------------------------------------------
-    def _fit_members(self, rows: DataFrame) -> dict[str, tuple[object, str | None]]:
-        """Fit the three member regressors on scaled ``rows`` for every trainable category."""
-        out: dict[str, tuple[object, str | None]] = {}
+    def _fit_members(self, rows: DataFrame) -> dict[str, tuple[object, dict[str, str]]]:
+        """Fit the three member regressors on scaled ``rows`` for every trainable category.
+
+        Each comes with the errors of the categories for which it failed.
+        """
+        out: dict[str, tuple[object, dict[str, str]]] = {}
         try:
-            out["Linear Regression"] = (regress.fit_linear(rows, self.spark), None)
+            out["Linear Regression"] = (regress.fit_linear(rows, self.spark), {})
         except Exception as exc:
-            out["Linear Regression"] = (None, str(exc))
+            out["Linear Regression"] = (None, dict.fromkeys(self.ok, str(exc)))
         try:
             svr = regress.fit_svr(rows)
-            out["SVR"] = (self.spark.createDataFrame(svr.collect(), regress.SVR_SCHEMA), None)
+            out["SVR"] = (self.spark.createDataFrame(svr.collect(), regress.SVR_SCHEMA), {})
         except Exception as exc:
-            out["SVR"] = (None, str(exc))
-        trees, errors = {}, []
+            out["SVR"] = (None, dict.fromkeys(self.ok, str(exc)))
         fitted = fit_per_category(self.ok, lambda c: regress.fit_tree(rows.filter(F.col("category") == c)))
-        for c, (model, err) in fitted.items():
-            if model is not None:
-                trees[c] = model
-            else:
-                errors.append(f"{c}: {err}")
-        out["Decision Tree Regressor"] = (trees, "; ".join(errors) or None) if trees else (None, "; ".join(errors))
+        trees = {c: model for c, (model, _) in fitted.items() if model is not None}
+        out["Decision Tree Regressor"] = (trees or None, {c: str(e) for c, (model, e) in fitted.items() if model is None})
         return out
 
-    def predict(self, rows: DataFrame, members: dict[str, tuple[object, str | None]]) -> DataFrame:
+    def predict(self, rows: DataFrame, members: dict[str, tuple[object, dict[str, str]]]) -> DataFrame:
         """Long table of (rows..., model, predicted) for each fitted member and the ensemble."""
         parts = []
         lin, _ = members["Linear Regression"]
@@ -140,7 +138,7 @@ class ForecastRun:
         return wide.selectExpr(*[f"`{c}`" for c in key_cols], f"stack({len(names)}, {stack}) as (model, predicted)") \
             .filter(F.col("predicted").isNotNull())
 
-    def evaluation(self) -> tuple[DataFrame, dict[str, str | None]]:
+    def evaluation(self) -> tuple[DataFrame, dict[str, dict[str, str]]]:
         """Test-row predictions of every model, fitted on the training rows."""
         ok = bounded(self.spark.createDataFrame([(c,) for c in self.ok] or [("",)], "category string"))
         split = self.split.join(ok, "category", "left_semi")
@@ -174,27 +172,23 @@ class ForecastRun:
             scored = self.spark.read.parquet(self.path("evaluation"))
         metrics = risk.regression_metrics(scored) if scored is not None else None
         entries = []
-        for pos, name in enumerate(regress.MODEL_NAMES, start=1):
-            err = errors.get(name) if name != regress.ENSEMBLE else (
-                "; ".join(e for e in errors.values() if e) or None)
-            entries.append(F.struct(F.lit(pos).alias("position"), F.lit(name).alias("model"),
-                                    F.lit(err).cast("string").alias("model_error")))
-        ok = self.trainable.filter(F.col("error").isNull()).select("category")
-        grid = ok.select("category", F.explode(F.array(*entries)).alias("m")).select("category", "m.*")
+        for category in self.ok:
+            failed = {name: e[category] for name, e in errors.items() if category in e}
+            for pos, name in enumerate(regress.MODEL_NAMES, start=1):
+                error = "; ".join(failed.values()) or None if name == regress.ENSEMBLE else failed.get(name)
+                entries.append((category, pos, name, ALL_FAILED if "Linear Regression" in failed else error))
+        grid = self.spark.createDataFrame(entries, "category string, position int, model string, error string")
         if metrics is not None:
             grid = grid.join(metrics.select("category", "model", "mae", "rmse", "r2", "mae_raw", "rmse_raw", "r2_raw"),
                              ["category", "model"], "left")
         else:
             for c in ("mae", "rmse", "r2", "mae_raw", "rmse_raw", "r2_raw"):
                 grid = grid.withColumn(c, F.lit(None).cast("double"))
-        lin_failed = errors.get("Linear Regression") is not None
-        error = F.lit(ALL_FAILED) if lin_failed else F.col("model_error")
-        grid = grid.withColumn("error", error)
         good = grid.filter(F.col("error").isNull())
         chosen = risk.select_model(good, regress.ENSEMBLE, regress.MODEL_NAMES)
         board = grid.join(bounded(chosen), "category", "left").select(
             "category", "position", "model",
-            *[F.coalesce(F.col(c), F.lit(0.0)).alias(c) for c in ("mae", "rmse", "r2")],
+            *[F.coalesce(F.when(F.col("error").isNull(), F.col(c)), F.lit(0.0)).alias(c) for c in ("mae", "rmse", "r2")],
             F.coalesce(F.col("model") == F.col("best_model"), F.lit(False)) & F.col("error").isNull(),
             F.coalesce(F.col("model") == F.col("selected_model"), F.lit(False)) & F.col("error").isNull(),
             "error")
@@ -234,17 +228,17 @@ class ForecastRun:
             table.coalesce(1).write.mode("overwrite").parquet(self.path("models", name))
         self.models = None
 
-    def fitted(self) -> dict[str, tuple[object, str | None]]:
+    def fitted(self) -> dict[str, tuple[object, dict[str, str]]]:
         """The refitted models, loaded from where ``refit`` saved them."""
         self.leaderboard()
         if self.models is None:
             def load(name):
                 p = self.path("models", name)
-                return (self.spark.read.parquet(p), None) if self._exists(p) else (None, "not fitted")
+                return (self.spark.read.parquet(p) if self._exists(p) else None), {}
             trees = {r["category"]: DecisionTreeRegressionModel.load(r["path"])
                      for r in self.spark.read.parquet(self.path("models", "tree_index")).collect()}
             self.models = {"Linear Regression": load("linear"), "SVR": load("svr"),
-                           "Decision Tree Regressor": (trees, None) if trees else (None, "not fitted")}
+                           "Decision Tree Regressor": (trees or None, {})}
         return self.models
 
     def score(self, rows: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from incident_lens.operators import cleaning
+from incident_lens.operators import cleaning, regress
 from incident_lens.plans import classify_jobs, export_jobs, forecast_jobs, hotspot_jobs, upload_jobs
 from incident_lens.sources import uploads
 from incident_lens.sources.tables import RAW_REPORT_COLUMNS
@@ -101,6 +101,26 @@ def test_ingest_outcomes(spark, monkeypatch):
     assert (out[7].status, out[7].original_rows, out[7].clean_rows) == ("accepted", 3, 2)
 
 
+def test_a_failed_tree_fails_its_category_alone(spark, small_folder, monkeypatch, tmp_path):
+    fit, broken = forecast_jobs.fit_per_category, []
+
+    def fit_all_but_one(categories, fit_one):
+        broken[:] = categories[:1]
+        return {**fit(categories[1:3], fit_one), broken[0]: (None, "no tree")}
+
+    monkeypatch.setattr(forecast_jobs, "fit_per_category", fit_all_but_one)
+    monkeypatch.setattr(forecast_jobs.ForecastRun, "path", lambda self, *parts: str(tmp_path.joinpath(*parts)))
+    run = forecast_jobs.ForecastRun(spark, small_folder)
+    busiest = run.monthly.groupBy("category").agg(F.sum("n").alias("n")).orderBy(F.desc("n")).limit(3).collect()
+    run.ok = [r["category"] for r in busiest]
+    board = {(r["category"], r["model"]): r for r in run.leaderboard().filter("model IS NOT NULL").collect()}
+    assert len(board) == 12
+    for (category, model), r in board.items():
+        failed = category == broken[0] and model in ("Decision Tree Regressor", regress.ENSEMBLE)
+        assert r["error"] == ("no tree" if failed else None) and (not failed or r["rmse"] == 0), r
+    assert any(r["rmse"] > 0 for (category, _), r in board.items() if category != broken[0]), board
+
+
 def test_forecast_report_holds_one_period_and_model(spark, small_folder):
     run = forecast_jobs.forecast_run(spark, small_folder)
     run.leaderboard()
