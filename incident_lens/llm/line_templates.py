@@ -2,10 +2,11 @@
 
 The tree has a fixed depth: lines part by their number of tokens (runs between
 spaces), then by their first tokens, where a token with a digit counts as a variable.  Within a
-leaf a token that few documents carry at its place is a variable as well.  A
-line with its variables blanked is its template, and a template found in
-several documents is boilerplate: the first document keeps it, the others
-lose it.
+leaf the tokens of a line are ranked by how many documents carry them at their
+place.  The leading ones are its template and the rest are variables, so what
+counts as fixed depends on the other tokens of the line and not on the size of
+the table.  A template found in several documents is boilerplate: the first
+document keeps it, the others lose it.
 """
 
 from __future__ import annotations
@@ -24,9 +25,9 @@ def drop_recurring_lines(docs: DataFrame, min_docs: int = 3, min_tokens: int = 3
     """``docs`` without the lines whose template recurs in ``min_docs`` documents or more.
 
     The document with the smallest id keeps its lines.  Lines of fewer than
-    ``min_tokens`` tokens stay, and so do repeats within one document.  At
-    least ``fixed_share`` of a template is fixed tokens; a line that varies more
-    is its own template.  Every row and all other columns stay as they are:
+    ``min_tokens`` tokens stay, and so do repeats within one document.  A
+    line's template is the ``fixed_share`` of its tokens that most documents
+    carry; a line that varies more is its own template.  Every row and all other columns stay as they are:
     null texts stay null, and a text can end up empty.
     """
     row = F.xxhash64(F.col(id_col), F.col(text_col))
@@ -62,13 +63,14 @@ def _recurring(docs: DataFrame, min_docs: int, min_tokens: int, depth: int, fixe
                    .withColumn("token", F.xxhash64("token")), "tokens")
     common = (tokens.groupBy("leaf", "place", "token").agg(F.sum("docs").alias("carried"))
               .filter((F.col("carried") >= min_docs) & (F.col("token") != F.xxhash64(F.lit(VARIABLE))))
-              .select("leaf", "place", "token"))
-    # A template is the set of its fixed tokens with their places.
-    templates = (tokens.join(common, ["leaf", "place", "token"]).groupBy("leaf", "id")
-                 .agg(F.count(F.lit(1)).alias("fixed"), F.sum(F.xxhash64("place", "token").cast("decimal(20,0)")).alias("template"))
+              .select("leaf", "place", "token", "carried"))
+    # Rarer tokens than these cannot be in a template of enough documents.
+    ranked = F.sort_array(F.collect_list(F.struct((-F.col("carried")).alias("rank"), "place", "token")))
+    needed = F.ceil(fixed_share * F.col("size")).cast("int")
+    templates = (tokens.join(common, ["leaf", "place", "token"]).groupBy("leaf", "id").agg(ranked.alias("ranked"))
                  .join(tokens.groupBy("leaf", "id").agg(F.count(F.lit(1)).alias("size")), ["leaf", "id"])
-                 .filter(F.col("fixed") >= fixed_share * F.col("size"))
-                 .select("leaf", "id", F.xxhash64("leaf", "template").alias("template")))
+                 .filter(F.size("ranked") >= needed)
+                 .select("leaf", "id", F.xxhash64("leaf", F.slice("ranked", F.lit(1), needed)).alias("template")))
 
     found = saved(shared.select("leaf", "id", "doc", "row", "at").join(templates, ["leaf", "id"], "left")
                   .select(F.coalesce("template", F.xxhash64("leaf", "id")).alias("template"), "doc", "row", "at"), "templates")
