@@ -6,7 +6,8 @@ leaf the tokens of a line are ranked by how many documents carry them at their
 place.  The leading ones are its template and the rest are variables, so what
 counts as fixed depends on the other tokens of the line and not on the size of
 the table.  A template found in several documents is boilerplate: the first
-document keeps it, the others lose it.
+document keeps it, the others lose it.  A long line that recurs word for word
+is boilerplate from two documents on.
 """
 
 from __future__ import annotations
@@ -21,9 +22,10 @@ DIGITS = r"[^ 0-9]*[0-9][^ ]*"
 
 
 def drop_recurring_lines(docs: DataFrame, min_docs: int = 3, min_tokens: int = 3, depth: int = 3,
-                         fixed_share: float = 0.7, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+                         fixed_share: float = 0.7, long_tokens: int = 50, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``docs`` without the lines whose template recurs in ``min_docs`` documents or more.
 
+    Lines of more than ``long_tokens`` tokens also go if two documents have the same.
     The document with the smallest id keeps its lines.  Lines of fewer than
     ``min_tokens`` tokens stay, and so do repeats within one document.  A
     line's template is the ``fixed_share`` of its tokens that most documents
@@ -32,7 +34,7 @@ def drop_recurring_lines(docs: DataFrame, min_docs: int = 3, min_tokens: int = 3
     """
     row = F.xxhash64(F.col(id_col), F.col(text_col))
     drops = _recurring(docs.select(F.col(id_col).alias("doc"), row.alias("row"), F.col(text_col).alias("text")),
-                       min_docs, min_tokens, depth, fixed_share)
+                       min_docs, min_tokens, depth, fixed_share, long_tokens)
     kept = F.array_join(F.filter(F.split(F.col(text_col), "\n"), lambda line, i: ~F.array_contains("_drop", i)), "\n")
     names = docs.columns
     return (docs.withColumn("_row", row).join(drops.select(F.col("row").alias("_row"), F.col("at").alias("_drop")), "_row", "left")
@@ -40,13 +42,15 @@ def drop_recurring_lines(docs: DataFrame, min_docs: int = 3, min_tokens: int = 3
             .select(*[F.col(f"`{n}`") for n in names]))
 
 
-def _recurring(docs: DataFrame, min_docs: int, min_tokens: int, depth: int, fixed_share: float) -> DataFrame:
+def _recurring(docs: DataFrame, min_docs: int, min_tokens: int, depth: int, fixed_share: float,
+               long_tokens: int) -> DataFrame:
     """``row`` and ``at``, the places of the lines to drop."""
     lines = docs.select("doc", "row", F.posexplode(F.split("text", "\n")).alias("at", "line")).withColumn("line", F.btrim("line"))
     size = F.octet_length("line") - F.octet_length(F.replace("line", F.lit(" "), F.lit(""))) + 1
     first = F.regexp_replace(F.substring_index("line", " ", depth), DIGITS, VARIABLE)
     lines = lines.filter(size >= min_tokens).select(
-        "doc", "row", "at", F.xxhash64(size, first).alias("leaf"), F.xxhash64("line").alias("id"), "line")
+        "doc", "row", "at", F.xxhash64(size, first).alias("leaf"), F.xxhash64("line").alias("id"),
+        (size > long_tokens).alias("long"), "line")
     # Most leaves lie within one document; counted before the shuffle, they cost one short row each.
     leaves = (lines.groupBy("leaf").agg(F.min("doc").alias("low"), F.max("doc").alias("high"))
               .filter("low < high").select("leaf"))
@@ -72,9 +76,12 @@ def _recurring(docs: DataFrame, min_docs: int, min_tokens: int, depth: int, fixe
                  .filter(F.size("ranked") >= needed)
                  .select("leaf", "id", F.xxhash64("leaf", F.slice("ranked", F.lit(1), needed)).alias("template")))
 
-    found = saved(shared.select("leaf", "id", "doc", "row", "at").join(templates, ["leaf", "id"], "left")
-                  .select(F.coalesce("template", F.xxhash64("leaf", "id")).alias("template"), "doc", "row", "at"), "templates")
-    recurring = (found.select("template", "doc").distinct().groupBy("template")
-                 .agg(F.count(F.lit(1)).alias("docs"), F.min("doc").alias("first")).filter(F.col("docs") >= min_docs))
-    return (found.join(recurring, "template").filter(F.col("doc") != F.col("first"))
+    exact = F.xxhash64("leaf", "id")
+    found = (shared.select("leaf", "id", "doc", "row", "at").join(templates, ["leaf", "id"], "left")
+             .select(F.coalesce("template", exact).alias("template"), F.lit(min_docs).alias("least"), "doc", "row", "at"))
+    same = shared.filter("long").select(exact.alias("template"), F.lit(min(2, min_docs)).alias("least"), "doc", "row", "at")
+    found = saved(found.union(same), "templates")
+    recurring = (found.select("template", "least", "doc").distinct().groupBy("template", "least")
+                 .agg(F.count(F.lit(1)).alias("docs"), F.min("doc").alias("first")).filter(F.col("docs") >= F.col("least")))
+    return (found.join(recurring, ["template", "least"]).filter(F.col("doc") != F.col("first"))
             .groupBy("row").agg(F.collect_set("at").alias("at")))
