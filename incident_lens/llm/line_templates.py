@@ -1,7 +1,7 @@
 """Recurring lines by a template tree, in DataFrame operations only.
 
 The tree has a fixed depth: lines part by their number of tokens (runs between
-spaces), then by their first tokens, where a token with a digit counts as a variable.  Within a
+white space), then by their first tokens, where a token with a digit counts as a variable.  Within a
 leaf the tokens of a line are ranked by how many documents carry them at their
 place.  The leading ones are its template and the rest are variables, so what
 counts as fixed depends on the other tokens of the line and not on the size of
@@ -19,22 +19,26 @@ from .storage import saved
 
 VARIABLE = "<*>"
 DIGITS = r"[^ 0-9]*[0-9][^ ]*"
+#: White space within a line other than one plain space.
+GAPS = r" *[\t\x0B\f\r\x{85}\p{Z}&&[^ ]][\t\x0B\f\r\x{85}\p{Z}]*|  +"
 
 
 def drop_recurring_lines(docs: DataFrame, min_docs: int = 3, min_tokens: int = 3, depth: int = 3,
-                         fixed_share: float = 0.7, long_tokens: int = 50, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+                         fixed_share: float = 0.7, long_tokens: int = 50, min_chars: int = 20,
+                         id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``docs`` without the lines whose template recurs in ``min_docs`` documents or more.
 
     Lines of more than ``long_tokens`` tokens also go if two documents have the same.
     The document with the smallest id keeps its lines.  Lines of fewer than
-    ``min_tokens`` tokens stay, and so do repeats within one document.  A
+    ``min_tokens`` tokens, as in scripts without spaces, count only as a whole
+    and from ``min_chars`` characters on.  Repeats within one document stay.  A
     line's template is the ``fixed_share`` of its tokens that most documents
     carry; a line that varies more is its own template.  Every row and all other columns stay as they are:
     null texts stay null, and a text can end up empty.
     """
     row = F.xxhash64(F.col(id_col), F.col(text_col))
     drops = _recurring(docs.select(F.col(id_col).alias("doc"), row.alias("row"), F.col(text_col).alias("text")),
-                       min_docs, min_tokens, depth, fixed_share, long_tokens)
+                       min_docs, min_tokens, depth, fixed_share, long_tokens, min_chars)
     kept = F.array_join(F.filter(F.split(F.col(text_col), "\n"), lambda line, i: ~F.array_contains("_drop", i)), "\n")
     names = docs.columns
     return (docs.withColumn("_row", row).join(drops.select(F.col("row").alias("_row"), F.col("at").alias("_drop")), "_row", "left")
@@ -43,12 +47,14 @@ def drop_recurring_lines(docs: DataFrame, min_docs: int = 3, min_tokens: int = 3
 
 
 def _recurring(docs: DataFrame, min_docs: int, min_tokens: int, depth: int, fixed_share: float,
-               long_tokens: int) -> DataFrame:
+               long_tokens: int, min_chars: int) -> DataFrame:
     """``row`` and ``at``, the places of the lines to drop."""
-    lines = docs.select("doc", "row", F.posexplode(F.split("text", "\n")).alias("at", "line")).withColumn("line", F.btrim("line"))
+    text = F.regexp_replace("text", GAPS, " ")
+    lines = docs.select("doc", "row", F.posexplode(F.split(text, "\n")).alias("at", "line")).withColumn("line", F.btrim("line"))
     size = F.octet_length("line") - F.octet_length(F.replace("line", F.lit(" "), F.lit(""))) + 1
     first = F.regexp_replace(F.substring_index("line", " ", depth), DIGITS, VARIABLE)
-    lines = lines.filter(size >= min_tokens).select(
+    first = F.when(size >= min_tokens, first).otherwise(F.col("line"))
+    lines = lines.filter((size >= min_tokens) | (F.char_length("line") >= min_chars)).select(
         "doc", "row", "at", F.xxhash64(size, first).alias("leaf"), F.xxhash64("line").alias("id"),
         (size > long_tokens).alias("long"), "line")
     # Most leaves lie within one document; counted before the shuffle, they cost one short row each.
