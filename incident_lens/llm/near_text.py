@@ -4,7 +4,9 @@ The shingles of a document arrive by Poisson processes whose rates are their
 weights.  Each arrival falls into one of the signature's registers, which
 keeps the earliest.  Two documents agree in a register with the probability
 Jaccard similarity of their weighted shingles.  Processes end once every
-register is taken and no later arrival can matter.
+register is taken and no later arrival can matter.  A document that repeats
+shingles has a second signature, in which all weigh the same: similarity is
+that of the shingle sets, however often a passage repeats.
 
 Registers are banded into buckets.  Every document is first compared, by its
 whole shingle set, with the most central document of each of its buckets.
@@ -105,6 +107,14 @@ def band_keys(marks: np.ndarray, bands: int, rows: int) -> np.ndarray:
     return _mix(mixed + np.arange(bands, dtype=np.uint64)).view(np.int64)
 
 
+def buckets(items: np.ndarray, counts: np.ndarray) -> list[int]:
+    """The buckets of a document, by its weighted shingles and by its plain set of them."""
+    weights = [np.ones(len(items))]
+    if counts.max() > 1:  # otherwise both signatures are the same
+        weights.append(1 + np.log(counts))
+    return np.unique([band_keys(signature(items, w, BANDS * ROWS), BANDS, ROWS) for w in weights]).tolist()
+
+
 def _signed(docs: DataFrame, words: int) -> DataFrame:
     """Per document a digest of its words, its buckets and its sorted shingle hashes."""
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -115,8 +125,7 @@ def _signed(docs: DataFrame, words: int) -> DataFrame:
                     items, counts = shingles(text, words)
                     digest = blake2b(" ".join((text or "").lower().split()).encode("utf-8", "replace"), digest_size=16).digest()
                     if len(items):
-                        marks = signature(items, 1 + np.log(counts), BANDS * ROWS)
-                        keys = band_keys(marks, BANDS, ROWS).tolist()
+                        keys = buckets(items, counts)
                     else:
                         keys = []
                     rows.append((digest, keys, np.unique(items >> np.uint64(32)).astype("<u4").tobytes()))
