@@ -41,7 +41,7 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     while True:
         split = _split(rows, width)
         done.append(split.filter(~F.col("open")))
-        rows = split.filter("open").select("doc_id", F.col("keep_id").alias("branch"), "left", "text_sha256", "rest")
+        rows = split.filter("open").select("doc_id", F.col("group").alias("branch"), "left", "text_sha256", "rest")
         if rows.isEmpty():
             break
         width = min(width * growth, most_bytes)
@@ -58,9 +58,11 @@ def _split(rows: DataFrame, width: int) -> DataFrame:
     keys = ["branch", "left", "step"]
     # Counted before the shuffle, so a branch with very many copies moves as one row per task.
     groups = rows.groupBy(*keys).agg(F.max("doc_id").alias("keep_id"), F.count(F.lit(1)).alias("group_size"))
+    # Ids can be null or repeat, so a group has a number of its own.
+    groups = groups.withColumn("group", F.monotonically_increasing_id())
     is_open = (F.col("group_size") > 1) & (F.col("left") > width)
     joined = rows.join(groups.hint("shuffle_hash"), keys)
     return saved(joined.select(
-        "doc_id", "keep_id", "group_size", "text_sha256", is_open.alias("open"),
+        "doc_id", "keep_id", "group_size", "group", "text_sha256", is_open.alias("open"),
         F.greatest(F.col("left") - width, F.lit(0)).alias("left"),
         F.when(is_open, F.expr(f"substring(rest, {width + 1})")).alias("rest")), "radix")
