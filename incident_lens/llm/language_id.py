@@ -50,6 +50,18 @@ def most_frequent(codes: np.ndarray, counts: np.ndarray, size: int) -> np.ndarra
     return codes[np.lexsort((codes, -counts))][:size]
 
 
+def _drawn(docs: DataFrame, per_language: int, lang_col: str, text_col: str, key: Column | None) -> tuple[list[str], DataFrame]:
+    """The languages of ``lang_col``, and ``lang`` and ``text`` of about ``per_language`` documents of each."""
+    labelled = docs.filter(F.col(lang_col).isNotNull() & F.col(text_col).isNotNull())
+    there = {r[0]: r[1] for r in labelled.groupBy(lang_col).agg(F.count(F.lit(1))).collect()}
+    columns = F.col(lang_col).alias("lang"), F.col(text_col).alias("text")
+    if not there:
+        return [], labelled.select(*columns)
+    share = F.create_map(*[F.lit(x) for lang, n in there.items() for x in (lang, min(1.0, per_language / n))])
+    draw = F.pmod(F.xxhash64(key if key is not None else F.col(text_col), F.lit("sample")), F.lit(1 << 20)) / (1 << 20)
+    return sorted(there), labelled.filter(draw < share[F.col(lang_col)]).select(*columns)
+
+
 def learn_profiles(docs: DataFrame, size: int = 400, per_language: int = 3000, lang_col: str = "lang",
                    text_col: str = "text", key: Column | None = None) -> dict[str, list[int]]:
     """The profile of every language in ``lang_col``, from about ``per_language`` documents of each.
@@ -57,12 +69,9 @@ def learn_profiles(docs: DataFrame, size: int = 400, per_language: int = 3000, l
     The documents are chosen by a hash of ``key`` (default: the text), so the
     choice is stable.  Rows without language or text teach nothing.
     """
-    labelled = docs.filter(F.col(lang_col).isNotNull() & F.col(text_col).isNotNull())
-    there = {r[0]: r[1] for r in labelled.groupBy(lang_col).agg(F.count(F.lit(1))).collect()}
-    if not there:
+    languages, chosen = _drawn(docs, per_language, lang_col, text_col, key)
+    if not languages:
         return {}
-    share = F.create_map(*[F.lit(x) for lang, n in there.items() for x in (lang, min(1.0, per_language / n))])
-    draw = F.pmod(F.xxhash64(key if key is not None else F.col(text_col), F.lit("sample")), F.lit(1 << 20)) / (1 << 20)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -72,10 +81,9 @@ def learn_profiles(docs: DataFrame, size: int = 400, per_language: int = 3000, l
                 yield pa.RecordBatch.from_arrays([pa.array([lang] * len(codes), pa.string()), pa.array(codes),
                                                   pa.array(counts / max(1, counts.sum()))], names=["lang", "gram", "n"])
 
-    grams = (labelled.filter(draw < share[F.col(lang_col)]).select(F.col(lang_col).alias("lang"), text_col)
-             .mapInArrow(count, "lang string, gram long, n double").groupBy("lang", "gram").agg(F.sum("n").alias("n")))
+    grams = (chosen.mapInArrow(count, "lang string, gram long, n double").groupBy("lang", "gram").agg(F.sum("n").alias("n")))
     place = F.row_number().over(Window.partitionBy("lang").orderBy(F.round("n", 9).desc(), "gram"))
-    profiles: dict[str, list[int]] = {lang: [] for lang in sorted(there)}
+    profiles: dict[str, list[int]] = {lang: [] for lang in languages}
     for row in grams.withColumn("place", place).filter(F.col("place") <= size).orderBy("lang", "place").collect():
         profiles[row["lang"]].append(row["gram"])
     return profiles
@@ -92,32 +100,54 @@ class RankOrderModel:
         for k, lang in enumerate(self.languages):
             self.places[np.searchsorted(self.grams, profiles[lang]), k] = np.arange(len(profiles[lang]))
 
-    def predict(self, text: str | None) -> tuple[str, float]:
-        """The nearest language and a confidence from 0 to 1: how much nearer it is than the next."""
-        if not text or not self.languages or not any(map(str.isalpha, text)):
-            return UNKNOWN, 0.0
+    def nearness(self, text: str | None) -> np.ndarray | None:
+        """How near a text is to every profile, from 0 (no n-gram in common) to 1; none for a text without letters."""
+        if not text or not len(self.grams) or not any(map(str.isalpha, text)):
+            return None
         own = most_frequent(*gram_counts(text), self.size)
         if not len(own):
-            return UNKNOWN, 0.0
+            return None
         at = np.searchsorted(self.grams, own)
         at[self.grams[np.minimum(at, len(self.grams) - 1)] != own] = len(self.grams)
         places = self.places[at]
         out = np.where(places < 0, self.size, np.abs(places - np.arange(len(own))[:, None])).sum(axis=0)
-        near = 1 - out / (self.size * len(own))
+        return 1 - out / (self.size * len(own))
+
+    def predict(self, text: str | None, least: float = 0.0) -> tuple[str, float]:
+        """The nearest language and a confidence from 0 to 1: how much nearer it is than the next."""
+        near = self.nearness(text)
+        if near is None or near.max() < least:
+            return UNKNOWN, 0.0
         best = int(near.argmax())
         return self.languages[best], float(near[best] / near.sum()) if near.sum() else 0.0
 
 
-def identify(docs: DataFrame, profiles: dict[str, list[int]], size: int = 400, text_col: str = "text") -> DataFrame:
+def usual_nearness(docs: DataFrame, profiles: dict[str, list[int]], size: int = 400, per_language: int = 3000,
+                   lang_col: str = "lang", text_col: str = "text", key: Column | None = None) -> float:
+    """The nearness to their nearest profile that 99 % of the documents behind ``profiles`` reach."""
+    model = RankOrderModel(profiles, size)
+
+    @F.pandas_udf("double")
+    def nearest(texts: pd.Series) -> pd.Series:
+        found = [model.nearness(t) for t in texts]
+        return pd.Series([None if x is None else float(x.max()) for x in found], dtype="float64")
+
+    chosen = _drawn(docs, per_language, lang_col, text_col, key)[1].select(nearest("text").alias("near"))
+    return chosen.filter(~F.isnan("near")).agg(F.percentile("near", F.lit(0.01))).first()[0] or 0.0
+
+
+def identify(docs: DataFrame, profiles: dict[str, list[int]], size: int = 400, text_col: str = "text",
+             least: float = 0.0) -> DataFrame:
     """``docs`` with ``lang_pred`` and ``lang_score`` from every whole text.
 
-    ``lang_pred`` is ``und`` with score 0 for a text that is null or has no letter.
+    ``lang_pred`` is ``und`` with score 0 for a text that is null, has no letter
+    or has a nearness below ``least`` to every profile.
     """
     model = RankOrderModel(profiles, size)
 
     @F.pandas_udf("lang_pred string, lang_score double")
     def predict(texts: pd.Series) -> pd.DataFrame:
-        return pd.DataFrame([model.predict(t) for t in texts], columns=["lang_pred", "lang_score"])
+        return pd.DataFrame([model.predict(t, least) for t in texts], columns=["lang_pred", "lang_score"])
 
     found = docs.withColumn("_found", predict(F.col(text_col)))
     return found.withColumns({"lang_pred": F.col("_found.lang_pred"), "lang_score": F.col("_found.lang_score")}).drop("_found")
