@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..sources.tables import read_table
-from . import (byte_bpe, exact_dedup, language_id, line_templates, near_text, near_vectors, packing, quality,
-               sharding, storage, token_files)
+from . import (byte_bpe, exact_dedup, language_id, line_templates, near_text, near_vectors, packing, periodic_runs,
+               quality, repeated_passages, sharding, skew, storage, token_files, vector_codes)
 
 
 def _tokenizer(name: str) -> str:
@@ -83,3 +84,35 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
 def linked_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """Link the vectors of each label that point almost the same way and group them."""
     return near_vectors.near_vectors(read_table(spark, folder, "embeddings"))
+
+
+def without_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Cut from every document the passages of 50 bytes or more that an earlier document holds; what stays appears as a digest."""
+    found = repeated_passages.repeated_passages(read_table(spark, folder, "documents"), length=50)
+    removed = F.aggregate("removed", F.lit(0).cast("long"), lambda n, run: n + run["end"] - run["first"])
+    return found.select("doc_id", "n_bytes", removed.alias("n_removed"), F.size("removed").cast("long").alias("n_spans"),
+                        F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def compressed_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Compress all vectors to four bytes each, with the error of each and of all vectors of its label."""
+    codes, books = vector_codes.compress_vectors(read_table(spark, folder, "embeddings"), parts=4, entries=256, rounds=4)
+    code = F.array_join(F.transform("codes", lambda c: F.lower(F.lpad(F.hex(c), 2, "0"))), "")
+    label = F.col("others.label")
+    codes = storage.saved(codes.select("vec_id", code.alias("code"), "error", label.isNull().alias("unlabelled"), F.coalesce(label, F.lit(0)).alias("label")), "codes")
+    keys = ["unlabelled", "label"]
+    labels = storage.saved(codes.groupBy(*keys).agg(F.sum("error").alias("label_error"), F.count(F.lit(1)).alias("n")), "labels")
+    digest = hashlib.sha256(",".join(map(str, books.ravel().tolist())).encode()).hexdigest()
+    return skew.join_groups(codes, labels, keys, F.col("n")).select("vec_id", "code", "error", "label_error", F.lit(digest).alias("codebooks_sha256"))
+
+
+def run_digests(docs: DataFrame) -> DataFrame:
+    """Per document the number of its periodic runs, the longest one, and digests of all runs and of the text without repeats."""
+    found = periodic_runs.periodic_runs(docs)
+    longest = F.element_at(F.sort_array(F.transform("runs", lambda r: F.struct((-r["length"]).alias("rank"), *[r[c].alias(c) for c in ("start", "period", "length")]))), 1)
+    lines = F.transform("runs", lambda r: F.concat(F.concat_ws(",", *[r[c].cast("string") for c in ("start", "length", "period")]), F.lit("\n")))
+    found = found.withColumn("longest", F.when(F.size("runs") > 0, longest))
+    return found.select("doc_id", F.size("runs").cast("long").alias("n_runs"), "longest.start", "longest.length", "longest.period",
+                        F.expr("longest.length * 1000 div longest.period").alias("exponent_milli"),
+                        F.sha2(F.encode(F.array_join(lines, ""), "UTF-8"), 256).alias("runs_sha256"),
+                        F.sha2(F.encode("collapsed", "UTF-8"), 256).alias("collapsed_sha256"))
