@@ -21,6 +21,8 @@ from .storage import saved
 REPEATS, SHORTEST = 4, 6
 #: Boundaries with more periods than this still open get the linear Z-function, which long repeats of few words need.
 CROWDED = 32
+#: How many pairs of words are compared at once.
+BLOCK = 1 << 19
 
 
 def z_function(items: list) -> list[int]:
@@ -47,7 +49,7 @@ def _agreement(words: np.ndarray, one: np.ndarray, other: np.ndarray, step: int,
         run = np.where(same.all(axis=1), width, same.argmin(axis=1))
         length[live] += run
         live = live[(run == width) & (length[live] < most)]
-        width = min(2 * width, most, max(2, (1 << 22) // max(len(live), 1)))
+        width = min(2 * width, most, max(2, BLOCK // max(len(live), 1)))
     return np.minimum(length, most)
 
 
@@ -65,7 +67,7 @@ def fragments(words: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndar
         places = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
         boundaries = np.repeat(starts[large], counts) + places * tile
         periods = np.arange(tile // 2, tile)
-        rows = max(1, (1 << 22) // len(periods))
+        rows = max(1, BLOCK // len(periods))
         for i in range(0, len(boundaries), rows):
             part = boundaries[i:i + rows]
             at, period = np.nonzero(words[part, None] == words[np.minimum(part[:, None] + periods, len(words) - 1)])
@@ -105,8 +107,8 @@ def _seen(docs: DataFrame) -> DataFrame:
     """The words of every document, parted by one space, and the fragments that its tiles see."""
     def look(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for i in range(0, batch.num_rows, 1000):
-                part = batch.slice(i, 1000)
+            for i in range(0, batch.num_rows, 250):
+                part = batch.slice(i, 250)
                 texts = [(text or b"").split() for text in part.column(1).to_pylist()]
                 sizes = np.array([len(t) for t in texts])
                 numbers = pa.array([w for t in texts for w in t], pa.binary()).dictionary_encode().indices.to_numpy()
@@ -149,7 +151,7 @@ def periodic_runs(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     columns are ignored.
     """
     texts = docs.select(F.col(id_col).alias("doc_id"), F.encode(text_col, "UTF-8").alias("data"))
-    seen = saved(_seen(texts).withColumn("row", F.monotonically_increasing_id()), "seen")
+    seen = saved(_seen(texts).withColumn("row", F.monotonically_increasing_id()), "seen", "zstd")
     some = seen.filter(F.size("fragments") > 0)
     found = some.select("row", "doc_id", "words").join(_stitched(some), "row")
 

@@ -104,7 +104,18 @@ def _resolved(pieces: DataFrame, length: int, shard_bytes: int) -> DataFrame:
     def solve(rows: list[pa.RecordBatch]) -> pa.RecordBatch:
         table = pa.Table.from_batches(rows).combine_chunks()
         route, name, docs, often, text = (table.column(i) for i in range(5))
-        owner, place, low = first_holders(text.to_pylist(), docs.to_numpy(), length)
+        route_of, docs = route.to_numpy(), docs.to_numpy()
+        # A piece alone at its anchor has nothing to be compared with.
+        new = np.concatenate([[True], route_of[1:] != route_of[:-1], [True]])
+        several = ~(new[1:] & new[:-1])
+        owner = np.flatnonzero(~several)
+        place, low = np.zeros(len(owner), np.int64), docs[owner]
+        if several.any():
+            rest = np.flatnonzero(several)
+            found = first_holders(text.filter(pa.array(several)).to_pylist(), docs[rest], length)
+            owner, place, low = (np.concatenate(c) for c in zip((owner, place, low), (rest[found[0]], *found[1:])))
+            order = np.argsort(owner, kind="stable")
+            owner, place, low = owner[order], place[order], low[order]
         offsets = np.searchsorted(owner, np.arange(table.num_rows + 1)).astype(np.int32)
         runs = [pa.ListArray.from_arrays(offsets, values) for values in (place.astype(np.int32), low)]
         return pa.RecordBatch.from_arrays([*(c.combine_chunks() for c in (route, name, often)), *runs],
@@ -134,7 +145,7 @@ def _resolved(pieces: DataFrame, length: int, shard_bytes: int) -> DataFrame:
 
 
 def repeated_passages(docs: DataFrame, length: int = 50, id_col: str = "doc_id", text_col: str = "text",
-                      crowd: int = 30_000, shard_bytes: int = 2 << 20) -> DataFrame:
+                      crowd: int = 30_000, shard_bytes: int = 3 << 20) -> DataFrame:
     """Remove every byte of a stretch of ``length`` bytes that also starts in a document with a smaller id.
 
     Texts are UTF-8 bytes, null ones empty, and stretches are judged on the
@@ -151,22 +162,26 @@ def repeated_passages(docs: DataFrame, length: int = 50, id_col: str = "doc_id",
     last = F.lit((1 << 63) - 1)
     texts = docs.select(F.coalesce(F.col(id_col).cast("long"), last).alias("doc"), F.xxhash64(text).alias("mark"), text.alias("data"),
                         F.col(id_col).alias("doc_id"))
-    found = saved(_anchored(texts.filter(F.octet_length("data") >= length).select("doc", "mark", "data"), length), "anchors")
+    found = _anchored(texts.filter(F.octet_length("data") >= length).select("doc", "mark", "data"), length)
+    found = saved(found.withColumn("row", F.monotonically_increasing_id()), "anchors", "zstd")
 
     shared = saved(found.select(F.explode(F.array_distinct("keys")).alias("key")).groupBy("key")
                    .agg(F.count(F.lit(1)).alias("often")).filter("often > 1"), "shared-anchors")
-    places = found.select("doc", "mark", "starts", F.posexplode("keys").alias("i", "key")).select(
-        "doc", "mark", "key", F.get("starts", F.col("i")).alias("start"), F.get("starts", F.col("i") + 1).alias("end"))
-    places = join_groups(places, shared, ["key"], F.col("often"))
-    own = places.groupBy("doc", "mark").agg(
-        F.collect_set(F.struct("key", "start", "end", (F.col("often") > crowd).alias("crowded"))).alias("places"))
+    # An anchor's first stretch and how many it has, in one number: shuffled rows stay short.
+    place = F.get("starts", F.col("i")).cast("long") * length + F.get("starts", F.col("i") + 1) - F.get("starts", F.col("i"))
+    places = found.select("row", "starts", F.posexplode("keys").alias("i", "key")).select("row", "key", place.alias("place"))
+    own = join_groups(places, shared, ["key"], F.col("often")).groupBy("row").agg(
+        F.collect_list(F.struct("key", "place", (F.col("often") > crowd).alias("crowded"))).alias("places"))
+    own = saved(own.join(found.groupBy("doc", "mark").agg(F.min("row").alias("row")), "row").drop("row"), "places", "zstd")
+
     around = texts.select("doc", "mark", "data").join(own, ["doc", "mark"]).select("doc", "mark", "data", F.explode("places").alias("at"))
-    single = F.when(F.col("at.crowded"), F.sequence("at.start", F.col("at.end") - 1)).otherwise(F.array("at.start"))
-    around = around.select("doc", "mark", "data", "at", F.explode(single).alias("start"))
-    piece = F.substring("data", F.col("start") + 1, F.when(F.col("at.crowded"), length).otherwise(F.col("at.end") - F.col("start") + length - 1))
-    around = around.select("doc", "mark", "start", piece.alias("piece"), F.col("at.key").alias("key"), F.col("at.crowded").alias("crowded"))
-    around = saved(around.select("doc", "mark", "start", "piece", F.xxhash64("piece").alias("piece_id"),
-                                 F.when(F.col("crowded"), F.xxhash64("piece", "key")).otherwise(F.col("key")).alias("route")), "pieces")
+    start, many = F.floor(F.col("at.place") / length).cast("int"), (F.col("at.place") % length).cast("int")
+    around = around.select("doc", "mark", "data", "at.key", "at.crowded", start.alias("start"), many.alias("many"))
+    single = F.when(F.col("crowded"), F.sequence("start", F.col("start") + F.col("many") - 1)).otherwise(F.array("start"))
+    around = around.select("doc", "mark", "data", "key", "crowded", F.when(F.col("crowded"), 1).otherwise(F.col("many")).alias("many"), F.explode(single).alias("start"))
+    around = around.select("doc", "mark", "start", F.substring("data", F.col("start") + 1, F.col("many") + length - 1).alias("piece"), "key", "crowded")
+    route = F.when(F.col("crowded"), F.xxhash64("piece", "key")).otherwise(F.col("key"))
+    around = saved(around.select("doc", "mark", "start", "piece", route.alias("route")), "pieces", "zstd").withColumn("piece_id", F.xxhash64("piece"))
 
     pieces = around.groupBy("route", "piece_id", "piece").agg(F.min("doc").alias("doc"), F.count(F.lit(1)).alias("often"))
     first = saved(_resolved(pieces, length, shard_bytes), "first-holders")

@@ -14,8 +14,8 @@ def new_folder(spark: SparkSession, name: str) -> str:
     return join_path(workspace_root(spark), "llm", f"{name}-{uuid.uuid4().hex}")
 
 
-def saved(df: DataFrame, name: str) -> DataFrame:
+def saved(df: DataFrame, name: str, compression: str = "snappy") -> DataFrame:
     """Write ``df`` as Parquet to a folder of its own and read it back."""
     path = new_folder(df.sparkSession, name)
-    df.write.parquet(path)
+    df.write.parquet(path, compression=compression)
     return df.sparkSession.read.schema(df.schema).parquet(path)

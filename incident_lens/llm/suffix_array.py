@@ -14,8 +14,9 @@ import numpy as np
 
 def _ranks(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """A stable order of ``keys``, each one's rank among its equals, the distinct keys and their counts."""
-    order = np.argsort(keys, kind="stable")
-    ordered = keys[order]
+    packed = (keys.astype(np.int64) << 32) | np.arange(len(keys))
+    packed.sort()
+    order, ordered = packed & 0xFFFFFFFF, packed >> 32
     starts = np.flatnonzero(np.concatenate([[True], ordered[1:] != ordered[:-1]]))
     counts = np.diff(np.append(starts, len(keys)))
     return order, np.arange(len(keys)) - np.repeat(starts, counts), ordered[starts], counts
