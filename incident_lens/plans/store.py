@@ -79,7 +79,7 @@ class IncidentStore:
         return join_path(self.root, version, *parts)
 
     # -- cleaning -----------------------------------------------------------
-    def _exists(self, path: str) -> bool:
+    def exists(self, path: str) -> bool:
         try:
             self.spark.read.parquet(path).schema
             return True
@@ -111,7 +111,7 @@ class IncidentStore:
         """Clean ``source`` of ``folder`` unless its current version is already stored."""
         extra = ("districts", "district_aliases") if source == "crime_reports_named" else ("districts",)
         version = self.version(folder, source, extra)
-        if not self._exists(self.version_path(version, "report")):
+        if not self.exists(self.version_path(version, "report")):
             raw = read_reports(self.spark, folder, source)
             districts = read_table(self.spark, folder, "districts")
             aliases = read_table(self.spark, folder, "district_aliases") if source == "crime_reports_named" else None

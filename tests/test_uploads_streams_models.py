@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from incident_lens.operators import cleaning, regress
 from incident_lens.plans import classify_jobs, export_jobs, forecast_jobs, hotspot_jobs, upload_jobs
 from incident_lens.sources import uploads
-from incident_lens.sources.tables import RAW_REPORT_COLUMNS
+from incident_lens.sources.tables import RAW_REPORT_COLUMNS, read_table
 from incident_lens.streaming import ingest
 from tests.conftest import rows_of_spark
 
@@ -86,11 +86,11 @@ def test_parse_uploads(spark):
     assert headers[1][:2] == ["ID", "Date"] and 3 not in headers
 
 
-def test_ingest_outcomes(spark, monkeypatch):
-    files = _files(spark)
-    monkeypatch.setattr(upload_jobs, "_files", lambda s, f: files)
-    folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
-    out = {r.file_id: r for r in upload_jobs.ingest_upload_files(spark, folder).collect()}
+def test_ingest_outcomes(spark, small_folder, tmp_path):
+    _files(spark).write.parquet(f"{tmp_path}/upload_files.parquet")
+    for name in ("districts", "district_aliases"):
+        read_table(spark, small_folder, name).write.parquet(f"{tmp_path}/{name}.parquet")
+    out = {r.file_id: r for r in upload_jobs.ingest_upload_files(spark, str(tmp_path)).collect()}
     assert out[3].error == uploads.UNSUPPORTED and out[3].format is None and out[3].original_rows is None
     assert out[4].error == "Missing required columns: Description, District, Longitude"
     assert out[5].status == "rejected" and out[5].error == upload_jobs.NO_ROWS
