@@ -11,18 +11,17 @@ later forecasts score without refitting until the clean table changes.
 
 from __future__ import annotations
 
-import hashlib
+import re
 import threading
 
 from pyspark.errors import AnalysisException
-from pyspark.ml.regression import DecisionTreeRegressionModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.features import month_name, period_label
 from ..functions.numbers import round_half_even
 from ..operators import describe, regress, risk, series
-from ..operators.classify import fit_per_category
+from ..operators.backtest import rolling_forecasts
 from ..operators.dimension import bounded, small
 from ..sources.tables import read_table
 from .store import IncidentStore
@@ -31,6 +30,11 @@ _RUNS: dict[str, "ForecastRun"] = {}
 _LOCK = threading.Lock()
 
 KEYS = ["category", "district_name", "year", "month"]
+NOT_FITTED = "The model could not be fitted."
+#: Names of models that are no longer offered; who asks for one gets the selected model.
+HIDDEN_MODELS = re.compile("random forest|gradient boost|mlp", re.IGNORECASE)
+#: The runs in which every regressor is fitted: on the training rows and on all rows.
+SCORED, REFITTED = "scored", "refitted"
 ALL_FAILED = "All regression models failed during training."
 
 
@@ -43,10 +47,6 @@ def _union(parts: list[DataFrame]) -> DataFrame | None:
     return out
 
 
-def _category_key(category: str) -> str:
-    return hashlib.sha1(category.encode("utf-8")).hexdigest()[:16]
-
-
 class ForecastRun:
     """Series, features, fitted forecasters and side tables of one clean-table version."""
 
@@ -56,24 +56,23 @@ class ForecastRun:
         self.store = IncidentStore(spark)
         self.version = self.store.ensure(folder)
         self.clean = self.store.clean_table(folder)
-        self.monthly = self._table("monthly", lambda: series.monthly_series(self.clean))
-        self.codes = self._table("codes", lambda: series.district_codes(self.monthly))
-        self.features = self._table("features", lambda: series.forecast_features(self.monthly, self.codes))
-        self.state = self._table("state", lambda: series.latest_state(self.monthly))
-        self.centroids = self._table("centroids", lambda: describe.district_centroids(self.clean))
-        self.thresholds = self._table("thresholds", lambda: risk.risk_thresholds(self.features))
+        self.monthly = self.table("monthly", lambda: series.monthly_series(self.clean))
+        self.codes = self.table("codes", lambda: series.district_codes(self.monthly))
+        self.features = self.table("features", lambda: series.forecast_features(self.monthly, self.codes))
+        self.state = self.table("state", lambda: series.latest_state(self.monthly))
+        self.centroids = self.table("centroids", lambda: describe.district_centroids(self.clean))
+        self.thresholds = self.table("thresholds", lambda: risk.risk_thresholds(self.features))
         self.targets = series.forecast_targets(self.monthly)
         trainable = series.trainable_categories(self.monthly, self.features)
         self.trainable = self.spark.createDataFrame(trainable.collect(), trainable.schema)
         self.ok = sorted(r["category"] for r in self.trainable.filter(F.col("error").isNull()).collect())
         self.split = series.chronological_split(self.features)
-        self.models: dict[str, object] | None = None
 
     # -- storage ---------------------------------------------------------------
     def path(self, *parts: str) -> str:
         return self.store.version_path(self.version, "forecast", *parts)
 
-    def _table(self, name: str, build) -> DataFrame:
+    def table(self, name: str, build) -> DataFrame:
         path = self.path(name)
         try:
             return self.spark.read.parquet(path)
@@ -89,88 +88,62 @@ class ForecastRun:
             return False
 
     # -- fitting -------------------------------------------------------------------
-    def _fit_members(self, rows: DataFrame) -> dict[str, tuple[object, dict[str, str]]]:
-        """Fit the three member regressors on scaled ``rows`` for every trainable category.
+    def _ok(self) -> DataFrame:
+        return bounded(self.spark.createDataFrame([(c,) for c in self.ok], "category string"))
+
+    def _train(self) -> dict[str, dict[str, str]]:
+        """Fit the member regressors for every trainable category and save them.
 
-        Each comes with the errors of the categories for which it failed.
+        Each is fitted on the training rows, for its scores, and on all rows, for forecasts.  Both happen in the same jobs.
+        Returns the errors of every member by category.
         """
-        out: dict[str, tuple[object, dict[str, str]]] = {}
-        try:
-            out["Linear Regression"] = (regress.fit_linear(rows, self.spark), {})
-        except Exception as exc:
-            out["Linear Regression"] = (None, dict.fromkeys(self.ok, str(exc)))
-        try:
-            svr = regress.fit_svr(rows)
-            out["SVR"] = (self.spark.createDataFrame(svr.collect(), regress.SVR_SCHEMA), {})
-        except Exception as exc:
-            out["SVR"] = (None, dict.fromkeys(self.ok, str(exc)))
-        fitted = fit_per_category(self.ok, lambda c: regress.fit_tree(rows.filter(F.col("category") == c)))
-        trees = {c: model for c, (model, _) in fitted.items() if model is not None}
-        out["Decision Tree Regressor"] = (trees or None, {c: str(e) for c, (model, e) in fitted.items() if model is None})
-        return out
-
-    def predict(self, rows: DataFrame, members: dict[str, tuple[object, dict[str, str]]]) -> DataFrame:
-        """Long table of (rows..., model, predicted) for each fitted member and the ensemble."""
+        split = self.split.join(self._ok(), "category", "left_semi")
+        columns = [*KEYS, "n", "side", *regress.ZCOLS]
         parts = []
-        lin, _ = members["Linear Regression"]
-        if lin is not None:
-            parts.append(regress.predict_linear(rows, lin).withColumn("model", F.lit("Linear Regression")))
-        svr, _ = members["SVR"]
-        if svr is not None:
-            parts.append(regress.predict_svr(rows, svr).withColumn("model", F.lit("SVR")))
-        trees, _ = members["Decision Tree Regressor"]
-        if trees:
-            tree_parts = [regress.predict_tree(rows.filter(F.col("category") == c), m) for c, m in trees.items()]
-            parts.append(_union(tree_parts).withColumn("model", F.lit("Decision Tree Regressor")))
-        long = _union(parts)
-        if long is None:
-            return None
-        key_cols = [c for c in rows.columns if c not in regress.ZCOLS]
-        wide = long.groupBy(*key_cols).pivot("model", regress.MEMBERS).agg(F.first("predicted"))
-        members_ok = [m for m in regress.MEMBERS if members[m][0] is not None]
-        if len(members_ok) == len(regress.MEMBERS):
-            ens = sum((F.col(f"`{m}`") for m in regress.MEMBERS), F.lit(0.0)) / F.lit(3.0)
-            wide = wide.withColumn(regress.ENSEMBLE, ens)
-            names = regress.MODEL_NAMES
-        else:
-            names = members_ok
-        stack = ", ".join(f"'{m}', `{m}`" for m in names)
-        return wide.selectExpr(*[f"`{c}`" for c in key_cols], f"stack({len(names)}, {stack}) as (model, predicted)") \
-            .filter(F.col("predicted").isNotNull())
-
-    def evaluation(self) -> tuple[DataFrame, dict[str, dict[str, str]]]:
-        """Test-row predictions of every model, fitted on the training rows."""
-        ok = bounded(self.spark.createDataFrame([(c,) for c in self.ok] or [("",)], "category string"))
-        split = self.split.join(ok, "category", "left_semi")
-        scaling = series.feature_scaling(split, self.trainable)
-        train = series.scaled_features(split.filter(F.col("side") == "train"), scaling)
-        test = series.scaled_features(split.filter(F.col("side") == "test"), scaling)
-        members = self._fit_members(train)
-        scored = self.predict(test.select(*KEYS, "n", *regress.ZCOLS), members)
-        return scored, {m: e for m, (_, e) in members.items()}
+        for run, rows in ((SCORED, split), (REFITTED, split.withColumn("side", F.lit("train")))):
+            scaling = self.table(f"scaling_{run}", lambda rows=rows: series.feature_scaling(rows, self.trainable))
+            parts.append(regress.labelled(series.scaled_features(rows, scaling).select(columns), run))
+        scaled = self.table("scaled", lambda: parts[0].unionByName(parts[1]))
+        errors = {}
+        for name, fitted in regress.fit_members(scaled.filter(F.col("side") == "train")).items():
+            if isinstance(fitted, Exception):
+                errors[name] = dict.fromkeys(self.ok, str(fitted))
+                continue
+            fitted = self.table(f"models/{name.replace(' ', '_')}", lambda fitted=fitted: fitted)
+            found = {r["category"] for r in fitted.select("category").collect()}
+            errors[name] = {c: NOT_FITTED for c in self.ok if not {f"{SCORED}:{c}", f"{REFITTED}:{c}"} <= found}
+        return errors
+
+    def _members(self, run: str) -> dict[str, DataFrame]:
+        """The saved member models of one run."""
+        paths = {name: self.path("models", name.replace(" ", "_")) for name in regress.MEMBERS}
+        return {name: regress.of_run(self.spark.read.parquet(path), run) for name, path in paths.items() if self._exists(path)}
+
+    def predict(self, rows: DataFrame, models: dict[str, DataFrame]) -> DataFrame | None:
+        """``rows`` with the prediction of the model that each names in ``model``; each model scores its own rows only.
+
+        Rows whose model was not fitted for their category are left out.
+        """
+        names = [*models, regress.ENSEMBLE] if len(models) == len(regress.MEMBERS) else list(models)
+        return _union([regress.predict(rows.filter(F.col("model") == name).drop("model"), models, name) for name in names])
 
     def evaluation_table(self) -> DataFrame:
         """The test-row predictions of every model, computed once per version and saved."""
-        path = self.path("evaluation")
-        if not self._exists(path):
-            scored, _ = self.evaluation()
-            if scored is None:
-                return self.spark.createDataFrame(
-                    [], "category string, district_name string, year int, month int, n bigint, "
-                        "model string, predicted double")
-            scored.coalesce(4).write.mode("overwrite").parquet(path)
-        return self.spark.read.parquet(path)
+        self.leaderboard()
+        return self.spark.read.parquet(self.path("evaluation"))
 
     def leaderboard(self) -> DataFrame:
         """The per-category model scores and flags, computed once per version and saved."""
         path = self.path("leaderboard")
         if self._exists(path):
             return self.spark.read.parquet(path)
-        scored, errors = self.evaluation()
-        if scored is not None:
-            scored.coalesce(4).write.mode("overwrite").parquet(self.path("evaluation"))
-            scored = self.spark.read.parquet(self.path("evaluation"))
-        metrics = risk.regression_metrics(scored) if scored is not None else None
+        errors = self._train()
+        names = F.explode(F.array(*map(F.lit, regress.MODEL_NAMES))).alias("model")
+        test = regress.of_run(self.table("scaled", lambda: None), SCORED).filter(F.col("side") == "test").select("*", names)
+        scored = self.predict(test, self._members(SCORED))
+        if scored is None:
+            scored = test.filter(F.lit(False)).withColumn("predicted", F.lit(0.0))
+        scored = self.table("evaluation", lambda: scored.select(*KEYS, "n", "model", "predicted"))
         entries = []
         for category in self.ok:
             failed = {name: e[category] for name, e in errors.items() if category in e}
@@ -178,12 +151,7 @@ class ForecastRun:
                 error = "; ".join(failed.values()) or None if name == regress.ENSEMBLE else failed.get(name)
                 entries.append((category, pos, name, ALL_FAILED if "Linear Regression" in failed else error))
         grid = self.spark.createDataFrame(entries, "category string, position int, model string, error string")
-        if metrics is not None:
-            grid = grid.join(metrics.select("category", "model", "mae", "rmse", "r2", "mae_raw", "rmse_raw", "r2_raw"),
-                             ["category", "model"], "left")
-        else:
-            for c in ("mae", "rmse", "r2", "mae_raw", "rmse_raw", "r2_raw"):
-                grid = grid.withColumn(c, F.lit(None).cast("double"))
+        grid = grid.join(risk.regression_metrics(scored), ["category", "model"], "left")
         good = grid.filter(F.col("error").isNull())
         chosen = risk.select_model(good, regress.ENSEMBLE, regress.MODEL_NAMES)
         board = grid.join(bounded(chosen), "category", "left").select(
@@ -197,55 +165,23 @@ class ForecastRun:
             "category", F.lit(None).cast("int").alias("position"), F.lit(None).cast("string").alias("model"),
             *[F.lit(None).cast("double").alias(c) for c in ("mae", "rmse", "r2")],
             F.lit(None).cast("boolean").alias("is_best"), F.lit(None).cast("boolean").alias("is_selected"), "error")
-        self.refit()
-        # Written last: a stored leaderboard says that the refitted models are stored too.
+        # Written last: a stored leaderboard says that the fitted models are stored too.
         board.unionByName(untrainable).coalesce(1).write.mode("overwrite").parquet(path)
         return self.spark.read.parquet(path)
 
-    def refit(self) -> None:
-        """Refit the members on all feature rows of every trainable category and save them."""
-        ok = bounded(self.spark.createDataFrame([(c,) for c in self.ok] or [("",)], "category string"))
-        rows = self.features.join(ok, "category", "left_semi").withColumn("side", F.lit("train"))
-        scaling = series.feature_scaling(rows, self.trainable)
-        scaling.coalesce(1).write.mode("overwrite").parquet(self.path("models", "scaling"))
-        members = self._fit_members(series.scaled_features(rows, self.spark.read.parquet(self.path("models", "scaling"))))
-        lin, _ = members["Linear Regression"]
-        if lin is not None:
-            lin.coalesce(1).write.mode("overwrite").parquet(self.path("models", "linear"))
-        svr, _ = members["SVR"]
-        if svr is not None:
-            svr.coalesce(1).write.mode("overwrite").parquet(self.path("models", "svr"))
-        trees, _ = members["Decision Tree Regressor"]
-        index = []
-        for c, model in (trees or {}).items():
-            p = self.path("models", "tree", _category_key(c))
-            model.write().overwrite().save(p)
-            index.append((c, p))
-        self.spark.createDataFrame(index or [("", "")], "category string, path string") \
-            .filter("category != ''").coalesce(1).write.mode("overwrite").parquet(self.path("models", "tree_index"))
-        for name, table in (("risk_thresholds", self.thresholds), ("district_centroids", self.centroids),
-                            ("district_codes", self.codes), ("latest_state", self.state)):
-            table.coalesce(1).write.mode("overwrite").parquet(self.path("models", name))
-        self.models = None
-
-    def fitted(self) -> dict[str, tuple[object, dict[str, str]]]:
-        """The refitted models, loaded from where ``refit`` saved them."""
-        self.leaderboard()
-        if self.models is None:
-            def load(name):
-                p = self.path("models", name)
-                return (self.spark.read.parquet(p) if self._exists(p) else None), {}
-            trees = {r["category"]: DecisionTreeRegressionModel.load(r["path"])
-                     for r in self.spark.read.parquet(self.path("models", "tree_index")).collect()}
-            self.models = {"Linear Regression": load("linear"), "SVR": load("svr"),
-                           "Decision Tree Regressor": (trees or None, {})}
-        return self.models
-
-    def score(self, rows: DataFrame) -> DataFrame:
-        """Predictions of every refitted model for feature ``rows`` (scaled with the all-rows scaling)."""
-        scaling = self.spark.read.parquet(self.path("models", "scaling"))
-        scaled = series.scaled_features(rows, scaling)
-        return self.predict(scaled, self.fitted())
+    def score(self, rows: DataFrame, model: str | None = None) -> DataFrame:
+        """Predictions for feature ``rows`` by the refitted models (with the scaling of all rows).
+
+        The model is the named one, else the one in the rows' column ``model``, else the selected one of each category.
+        """
+        if model is not None:
+            rows = rows.withColumn("model", F.lit(model))
+        elif "model" not in rows.columns:
+            rows = rows.join(bounded(self.selection()), "category").withColumnRenamed("selected_model", "model")
+        scaling = self.spark.read.parquet(self.path(f"scaling_{REFITTED}"))
+        fitted = self.leaderboard().filter(F.col("error").isNull()).select("category", "model")
+        scaled = series.scaled_features(rows, scaling).join(bounded(fitted), ["category", "model"], "left_semi")
+        return self.predict(scaled, self._members(REFITTED)).drop(*regress.ZCOLS)
 
     def selection(self) -> DataFrame:
         board = self.leaderboard()
@@ -377,11 +313,7 @@ def train_forecasters(spark: SparkSession, folder: str) -> DataFrame:
 
 def forecast_table(run: ForecastRun, targets: DataFrame, model: str | None = None) -> DataFrame:
     """Graded forecasts for feature rows ``targets`` with the selected (or named) model."""
-    scored = run.score(targets)
-    pick = run.selection() if model is None else run.selection().withColumn("selected_model", F.lit(model))
-    chosen = scored.join(bounded(pick), (scored["category"] == pick["category"])
-                         & (scored["model"] == pick["selected_model"])).drop(pick["category"]).drop("selected_model")
-    chosen = chosen.withColumn("p", F.greatest(F.col("predicted"), F.lit(0.0)))
+    chosen = run.score(targets, model).withColumn("p", F.greatest(F.col("predicted"), F.lit(0.0)))
     graded = risk.grade(chosen, run.thresholds, run.features)
     districts = small(read_table(run.spark, run.folder, "districts"))
     out = graded.join(districts, "district_name", "left")
@@ -404,6 +336,33 @@ def forecast_period(run: ForecastRun, category: str, year: int, month: int, mode
     return forecast_table(run, series.target_features(run.state, run.centroids, run.codes, targets), model)
 
 
+def forecast_at_period(spark: SparkSession, folder: str, month: int = 8, year: int = 2026, model: str | None = None) -> DataFrame:
+    """Forecast and risk grade of every district of every trained category for one month, by the selected or a named model."""
+    if not 1 <= month <= 12:
+        raise ValueError("Month must be between 1 and 12.")
+    run = forecast_run(spark, folder)
+    board = run.leaderboard()
+    if model is not None:
+        fitted = [r["model"] for r in board.filter("model IS NOT NULL AND error IS NULL").select("model").distinct().orderBy("model").collect()]
+        name = model.strip()
+        matches = [m for m in fitted if m == name] or [m for m in fitted if m.lower() == name.lower()]
+        if not name or HIDDEN_MODELS.search(name):
+            model = None
+        elif matches:
+            model = matches[0]
+        else:
+            raise ValueError(f"Unknown or unavailable regression model: {name}. Available: {', '.join(fitted)}")
+    periods = spark.createDataFrame([(c, year, month) for c in run.ok], "category string, year int, month int")
+    return forecast_table(run, series.target_features(run.state, run.centroids, run.codes, periods), model).orderBy("category", "district_name")
+
+
+def forecast_backtest(spark: SparkSession, folder: str) -> DataFrame:
+    """Forecasts of each category's last twelve months, each from earlier incidents alone, beside what happened."""
+    run = forecast_run(spark, folder)
+    return run.table("backtest/forecasts", lambda: rolling_forecasts(
+        run.monthly, lambda df, name: run.table(f"backtest/{name}", lambda: df))).orderBy("category", "district_name", "year", "month")
+
+
 def forecast_all_districts(spark: SparkSession, folder: str) -> DataFrame:
     """Next-period forecast and risk grade of every district of every trained category."""
     run = forecast_run(spark, folder)
@@ -424,10 +383,7 @@ def trend_table(run: ForecastRun, category: str | None = None, model: str | None
     wanted = [(c,) for c in run.ok if category in (None, c)]
     ok = bounded(run.spark.createDataFrame(wanted, "category string"))
     rows = run.features.join(ok, "category", "left_semi")
-    scored = run.score(rows.select(*KEYS, "n", *[c for c in series.FEATURES if c not in KEYS]))
-    pick = run.selection() if model is None else run.selection().withColumn("selected_model", F.lit(model))
-    chosen = scored.join(bounded(pick), (scored["category"] == pick["category"])
-                         & (scored["model"] == pick["selected_model"])).drop(pick["category"])
+    chosen = run.score(rows.select(*KEYS, "n", *[c for c in series.FEATURES if c not in KEYS]), model)
     return chosen.select("category", "district_name", F.col("year").cast("int"), F.col("month").cast("int"),
                          period_label(F.col("year"), F.col("month")).alias("label"),
                          month_name(F.col("month")).alias("month_name"), F.col("n").cast("double").alias("actual"),

@@ -49,7 +49,7 @@ CLEAN_SCHEMA = StructType([
 
 # Layout of the stored tables.  It is part of every stored path, so tables
 # written by an older layout are never read back by newer code.
-STORE_LAYOUT = "layout-2"
+STORE_LAYOUT = "layout-3"
 
 
 def files_fingerprint(spark: SparkSession, paths: list[str]) -> str:

@@ -102,13 +102,14 @@ def test_ingest_outcomes(spark, small_folder, tmp_path):
 
 
 def test_a_failed_tree_fails_its_category_alone(spark, small_folder, monkeypatch, tmp_path):
-    fit, broken = forecast_jobs.fit_per_category, []
+    fit, broken = regress.fit_tree, []
 
-    def fit_all_but_one(categories, fit_one):
-        broken[:] = categories[:1]
-        return {**fit(categories[1:3], fit_one), broken[0]: (None, "no tree")}
+    def fit_all_but_one(rows):
+        trees = fit(rows)
+        broken[:] = [min(r["category"].split(":", 1)[1] for r in trees.collect())]
+        return trees.filter(~F.col("category").endswith(":" + broken[0]))
 
-    monkeypatch.setattr(forecast_jobs, "fit_per_category", fit_all_but_one)
+    monkeypatch.setattr(regress, "fit_tree", fit_all_but_one)
     monkeypatch.setattr(forecast_jobs.ForecastRun, "path", lambda self, *parts: str(tmp_path.joinpath(*parts)))
     run = forecast_jobs.ForecastRun(spark, small_folder)
     busiest = run.monthly.groupBy("category").agg(F.sum("n").alias("n")).orderBy(F.desc("n")).limit(3).collect()
@@ -117,7 +118,7 @@ def test_a_failed_tree_fails_its_category_alone(spark, small_folder, monkeypatch
     assert len(board) == 12
     for (category, model), r in board.items():
         failed = category == broken[0] and model in ("Decision Tree Regressor", regress.ENSEMBLE)
-        assert r["error"] == ("no tree" if failed else None) and (not failed or r["rmse"] == 0), r
+        assert r["error"] == (forecast_jobs.NOT_FITTED if failed else None) and (not failed or r["rmse"] == 0), r
     assert any(r["rmse"] > 0 for (category, _), r in board.items() if category != broken[0]), board
 
 
