@@ -22,7 +22,7 @@ from pyspark import StorageLevel
 from pyspark.ml.classification import DecisionTreeClassifier, LinearSVC, LogisticRegression
 from pyspark.ml.feature import Interaction, OneHotEncoder, VectorAssembler
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.features import is_weekend, spatial_bin, weekday_monday0
@@ -53,16 +53,18 @@ def district_labels(clean: DataFrame) -> DataFrame:
     return ranked.filter(F.col("_k") >= 2).drop("_k")
 
 
+def incident_features() -> list[Column]:
+    """The six features of clean incidents."""
+    weekday = weekday_monday0(F.col("ts"))
+    return [spatial_bin(F.col("latitude")).alias("lat_bin"), spatial_bin(F.col("longitude")).alias("lon_bin"),
+            F.col("hour"), F.col("month"), weekday.cast("int").alias("weekday"), is_weekend(weekday).cast("int").alias("is_weekend")]
+
+
 def classification_frame(clean: DataFrame, keep_order: bool = True) -> DataFrame:
     """Features and label for every clean incident of a category with two or more districts."""
     labels = bounded(district_labels(clean))
-    weekday = weekday_monday0(F.col("ts"))
     order = list(ORDER_COLS) if keep_order and all(c in clean.columns for c in ORDER_COLS) else []
-    rows = clean.select(
-        "category", "ID",
-        spatial_bin(F.col("latitude")).alias("lat_bin"), spatial_bin(F.col("longitude")).alias("lon_bin"),
-        "hour", "month", weekday.cast("int").alias("weekday"), is_weekend(weekday).cast("int").alias("is_weekend"),
-        "district_name", *order)
+    rows = clean.select("category", "ID", *incident_features(), "district_name", *order)
     joined = rows.join(labels, ["category", "district_name"])
     return joined.select(*FRAME_COLUMNS, *order)
 

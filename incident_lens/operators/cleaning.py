@@ -21,7 +21,7 @@ the cleaning report and the district rejects all derive from the same plan.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
@@ -31,6 +31,9 @@ from ..functions.times import is_placeholder_time, parse_report_time
 from ..sources.tables import ORDER_COLS
 from .dimension import small
 
+#: Bits for a row's place within its file; the others number the files.
+ROW_BITS = 38
+
 REQUIRED_COLUMNS = ("Date", "Latitude", "Longitude", "Description", "District")
 
 CLEAN_COLUMNS = (
@@ -67,16 +70,21 @@ def raw_columns(raw: DataFrame) -> list[str]:
 
 
 def collapse_repeats(raw: DataFrame) -> DataFrame:
-    """One row per distinct raw row with ``copies`` and the stored order of its first copy."""
+    """One row per distinct raw row with ``copies`` and the stored order of its first copy.
+
+    A row's file and place in it are packed into one number, whose minimum needs no sort.
+    """
     keys = raw_columns(raw)
     aggs = [F.count(F.lit(1)).alias("copies")]
-    has_order = all(c in raw.columns for c in ORDER_COLS)
-    if has_order:
-        aggs.append(F.min(F.struct(*ORDER_COLS)).alias("_first"))
-    grouped = raw.groupBy(*keys).agg(*aggs)
-    if has_order:
-        grouped = grouped.select(*keys, "copies", *[F.col("_first." + c).alias(c) for c in ORDER_COLS])
-    return grouped
+    if not all(c in raw.columns for c in ORDER_COLS):
+        return raw.groupBy(*keys).agg(*aggs)
+    # One row per file, in file order.
+    files = small(raw.select("src_file").distinct()
+                  .select("src_file", F.row_number().over(Window.orderBy("src_file")).cast("long").alias("_file")))
+    place = F.shiftleft("_file", ROW_BITS) + F.col("src_row")
+    grouped = raw.join(files, "src_file").groupBy(*keys).agg(*aggs, F.min(place).alias("_first"))
+    grouped = grouped.withColumn("_file", F.shiftright("_first", ROW_BITS)).join(files, "_file")
+    return grouped.select(*keys, "copies", "src_file", F.col("_first").bitwiseAND((1 << ROW_BITS) - 1).alias("src_row"))
 
 
 def _as_text(col_name: str, df: DataFrame):
@@ -233,7 +241,6 @@ def quality_issues(report: DataFrame) -> DataFrame:
     """The nine labelled issues of a cleaning report, zeros included, with the shown total."""
     entries = ", ".join(f"{i + 1}, '{label}', {counter}" for i, (label, counter) in enumerate(QUALITY_ISSUES))
     long = report.selectExpr(f"stack({len(QUALITY_ISSUES)}, {entries}) as (position, issue, n)")
-    from pyspark.sql import Window
     long = long.select(F.col("position").cast("int"), "issue", F.col("n").cast("bigint"),
                        (F.col("n") > 0).alias("shown"))
     total = F.sum(F.when(F.col("shown"), F.col("n")).otherwise(F.lit(0))).over(Window.partitionBy(F.lit(1)))
@@ -273,6 +280,28 @@ def time_readings(raw: DataFrame) -> DataFrame:
                       F.when(~placeholder, F.hour("ts")).alias("hour"), F.month("ts").alias("month"), "n")
 
 
+def merge_versions(clean: DataFrame) -> DataFrame:
+    """The current version of every report: of the rows that share an ``ID``, the one updated last.
+
+    On equal times the later row in table order counts.  Adds ``versions`` (their number), ``first_updated`` and
+    ``arrest_changed`` (whether an arrest was made in some but not in all versions that say so).
+    """
+    report = Window.partitionBy("ID")
+    latest = report.orderBy(*[F.col(c).desc_nulls_last() for c in ("Updated_On", *ORDER_COLS)])
+    rows = clean.select("*", F.row_number().over(latest).alias("_age"), F.count(F.lit(1)).over(report).alias("versions"),
+                        F.min("Updated_On").over(report).alias("first_updated"),
+                        F.coalesce(F.max("Arrest").over(report) != F.min("Arrest").over(report), F.lit(False)).alias("arrest_changed"))
+    return rows.filter("_age = 1").drop("_age")
+
+
+def without_district(flagged: DataFrame) -> DataFrame:
+    """The distinct reports that cleaning drops only because they name no official district."""
+    usable = F.col("coords_ok") & F.col("hour").isNotNull() & F.col("category").isNotNull()
+    return flagged.filter(usable & ~F.col("district_ok")).select(
+        "ID", "ts", "category", F.col("c_lat").alias("latitude"), F.col("c_lon").alias("longitude"), "hour", "month",
+        F.col("District").alias("stored_district"))
+
+
 def district_rejects(flagged: DataFrame, source: str) -> DataFrame:
     """Raw District values of rows that passed steps 1-5 but name no official district."""
     rejected = flagged.filter(F.col("required_ok") & ~F.col("district_ok"))

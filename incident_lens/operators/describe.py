@@ -217,6 +217,13 @@ def density_grid(clean: DataFrame, decimals: int = 2, weight: float = 0.62) -> D
     return out.withColumn("weight", F.lit(weight) * F.col("n"))
 
 
+def weighted_cells(points: DataFrame, decimals: int = 2) -> DataFrame:
+    """Points and the sum of their weights per category, layer and map cell; points at latitude or longitude 0 have no real place."""
+    placed = points.filter((F.col("latitude") != 0) & (F.col("longitude") != 0))
+    return placed.groupBy("category", "layer", spatial_bin(F.col("latitude"), decimals).alias("lat_bin"),
+                          spatial_bin(F.col("longitude"), decimals).alias("lon_bin")).agg(F.count(F.lit(1)).alias("points"), F.sum("weight").alias("weight"))
+
+
 def category_dashboard(clean: DataFrame) -> DataFrame:
     """One overview row per category: size, share, span, peak hour, spread and busiest district."""
     per_cat = clean.groupBy("category").agg(

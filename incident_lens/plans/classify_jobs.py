@@ -9,22 +9,29 @@ are kept for the life of the session, keyed by that version.
 from __future__ import annotations
 
 import threading
+from hashlib import sha256
 
 from pyspark.errors import AnalysisException
+from pyspark.ml.classification import DecisionTreeClassificationModel, LogisticRegressionModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from ..operators import classify, evaluation
-from ..operators.dimension import bounded
+from ..functions.features import point_weight
+from ..operators import classify, cleaning, describe, evaluation
+from ..operators.dimension import bounded, small
 from ..session import allow_group_limit
 from ..sources.tables import ORDER_COLS, read_table
+from .forecast_jobs import forecast_all_districts
 from .store import IncidentStore
 
 _RUNS: dict[tuple[str, str], "ClassifierRun"] = {}
 _RUNS_LOCK = threading.Lock()
 
+#: Models that Spark can save; others are fitted once a session.
+SAVED_MODELS = {"Logistic Regression": LogisticRegressionModel, "Decision Tree": DecisionTreeClassificationModel}
+
 METRIC_COLUMNS = ["accuracy", "precision", "recall", "f1"]
 
 
@@ -91,12 +98,23 @@ class ClassifierRun:
             return classify.fit_tree(train, k)
         raise ValueError(name)
 
+    def _saved_or_fitted(self, name: str, category: str):
+        """The model saved with this version of the table, or a new one, which is saved if Spark can."""
+        kind = SAVED_MODELS.get(name)
+        if kind is None:
+            return self._fit(name, category)
+        path = self.store.version_path(self.version, "classifiers", name.replace(" ", "_"), sha256(category.encode()).hexdigest()[:24])
+        # A model's data is written last.
+        if not self.store.exists(f"{path}/data"):
+            self._fit(name, category).write().overwrite().save(path)
+        return kind.load(path)
+
     def models_for(self, name: str) -> dict[str, tuple[object, str | None]]:
-        """Fitted ``name`` models of every category (fitting the missing ones concurrently)."""
+        """``name`` models of every category; those not yet loaded or fitted are so at the same time."""
         with self.lock:
             missing = [c for c in self.categories if (name, c) not in self.models]
         if missing:
-            fitted = classify.fit_per_category(missing, lambda c: self._fit(name, c))
+            fitted = classify.fit_per_category(missing, lambda c: self._saved_or_fitted(name, c))
             with self.lock:
                 self.models |= {(name, c): result for c, result in fitted.items() if result[0] is not None}
         else:
@@ -312,6 +330,35 @@ def classifier_prediction_points(spark: SparkSession, folder: str) -> DataFrame:
     return prediction_points_table(classifier_run(spark, folder)).orderBy("category", "seq")
 
 
+def assign_missing_districts(spark: SparkSession, folder: str) -> DataFrame:
+    """The district that the default model predicts for each report dropped only for its missing or unknown district."""
+    run = classifier_run(spark, folder)
+    lost = cleaning.without_district(run.store.flagged(folder))
+    keep = ["category", "ID", "ts", "latitude", "longitude", "stored_district"]
+    rows = lost.select(*keep, *classify.incident_features())
+    scored, errors = run.model_predictions(classify.DEFAULT_MODEL, lambda c: run.scaled(rows.filter(F.col("category") == c)))
+    if errors:
+        raise RuntimeError(f"No district model for {', '.join(sorted(errors))}: {next(iter(errors.values()))}")
+    numbers = small(read_table(spark, folder, "districts").withColumnRenamed("district_name", "predicted"))
+    return scored.join(numbers, "predicted").select("ID", "ts", "category", "latitude", "longitude", "stored_district",
+                                                    "district_no", F.col("predicted").alias("district_name"))
+
+
+def risk_heat_layers(spark: SparkSession, folder: str) -> DataFrame:
+    """Weighted map cells that show where the default district model errs and where the forecast risk is high."""
+    run = classifier_run(spark, folder)
+    places = run.clean.select("category", *ORDER_COLS, "latitude", "longitude")
+
+    def rows_for(category: str) -> DataFrame:
+        mine = F.col("category") == category
+        return run.scaled(run.split.filter(mine).join(places.filter(mine), ["category", *ORDER_COLS]))
+
+    scored, _ = run.model_predictions(classify.DEFAULT_MODEL, rows_for)
+    errors = scored.select("category", "latitude", "longitude", point_weight(is_correct=F.col("predicted") == F.col("district_name")).alias("weight"))
+    risks = forecast_all_districts(spark, folder).select("category", "latitude", "longitude", point_weight(risk_level=F.col("risk_level")).alias("weight"))
+    return describe.weighted_cells(errors.withColumn("layer", F.lit("predictions")).unionByName(risks.withColumn("layer", F.lit("forecast"))))
+
+
 def _stand_in(spark: SparkSession, folder: str):
     frame = classify.classification_frame(_clean(spark, folder), keep_order=False)
     counts = classify.cell_majority_confusion(frame)

@@ -14,7 +14,6 @@ anything.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -49,7 +48,7 @@ CLEAN_SCHEMA = StructType([
 
 # Layout of the stored tables.  It is part of every stored path, so tables
 # written by an older layout are never read back by newer code.
-STORE_LAYOUT = "layout-3"
+STORE_LAYOUT = "layout-4"
 
 
 def files_fingerprint(spark: SparkSession, paths: list[str]) -> str:
@@ -89,23 +88,22 @@ class IncidentStore:
     def publish(self, flagged: DataFrame, version: str) -> None:
         """Write the clean table and its report for one version of the input.
 
-        The report is written last and marks the version as complete.  An
-        input with no surviving row raises before anything is written.
+        All distinct rows are stored with their flags first, so that a lost executor repeats no cleaning.  The report is
+        written last and marks the version as complete.  An input with no surviving row raises an error.
         """
-        flagged = flagged.persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            report = report_from_flags(flagged).withColumn("version", F.lit(version))
-            report_row = report.first()
-            if report_row["clean_rows"] == 0:
-                raise ValueError("No usable rows remained after cleaning. Check Date, Latitude, "
-                                 "Longitude, Description, and District values.")
-            clean = clean_from_flags(flagged)
-            (clean.hint("rebalance", "category").write.mode("overwrite")
-             .partitionBy("category").parquet(self.version_path(version, "clean")))
-            self.spark.createDataFrame([report_row.asDict()], report.schema).coalesce(1) \
-                .write.mode("overwrite").parquet(self.version_path(version, "report"))
-        finally:
-            flagged.unpersist()
+        path = self.version_path(version, "flagged")
+        flagged.write.mode("overwrite").parquet(path)
+        flagged = self.spark.read.parquet(path)
+        report = report_from_flags(flagged).withColumn("version", F.lit(version))
+        report_row = report.first()
+        if report_row["clean_rows"] == 0:
+            raise ValueError("No usable rows remained after cleaning. Check Date, Latitude, "
+                             "Longitude, Description, and District values.")
+        clean = clean_from_flags(flagged)
+        (clean.hint("rebalance", "category").write.mode("overwrite")
+         .partitionBy("category").parquet(self.version_path(version, "clean")))
+        self.spark.createDataFrame([report_row.asDict()], report.schema).coalesce(1) \
+            .write.mode("overwrite").parquet(self.version_path(version, "report"))
 
     def ensure(self, folder: str, source: str = "crime_reports") -> str:
         """Clean ``source`` of ``folder`` unless its current version is already stored."""
@@ -123,6 +121,10 @@ class IncidentStore:
         version = self.ensure(folder, source)
         return self.spark.read.schema(CLEAN_SCHEMA).parquet(self.version_path(version, "clean"))
 
+    def flagged(self, folder: str, source: str = "crime_reports") -> DataFrame:
+        """Every distinct report with its cleaning flags, the rejected ones included."""
+        return self.spark.read.parquet(self.version_path(self.ensure(folder, source), "flagged"))
+
     def report(self, folder: str, source: str = "crime_reports") -> DataFrame:
         version = self.ensure(folder, source)
         return self.spark.read.parquet(self.version_path(version, "report"))

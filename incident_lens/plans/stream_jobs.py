@@ -18,8 +18,24 @@ from .store import CLEAN_SCHEMA, IncidentStore
 
 
 def _root(spark: SparkSession, folder: str, name: str) -> str:
-    source = sha256(ingest.source_path(folder).encode()).hexdigest()[:24]
-    return join_path(IncidentStore(spark).root, "streams", source, name)
+    """Where a stream over the report files of ``folder`` keeps its output and checkpoint.
+
+    A stream takes each file once.  If a file that it has taken was replaced or removed since, the output no longer matches
+    the files, and a new place is started.
+    """
+    store, source = IncidentStore(spark), ingest.source_path(folder)
+    base = join_path(store.root, "streams", sha256(source.encode()).hexdigest()[:24], name)
+    files = (spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(source)
+             .select("path", "length", "modificationTime"))
+    number = 0
+    while store.exists(f"{base}/{number + 1}/files"):
+        number += 1
+    taken = spark.read.parquet(f"{base}/{number}/files") if store.exists(f"{base}/{number}/files") else files.limit(0)
+    if not taken.join(files, files.columns, "left_anti").isEmpty():
+        number, taken = number + 1, files.limit(0)
+    # Noted before the stream starts, so that a file replaced after a failure is noticed too.
+    files.join(taken, files.columns, "left_anti").write.mode("append").parquet(f"{base}/{number}/files")
+    return f"{base}/{number}"
 
 
 def stream_clean_ingest(spark: SparkSession, folder: str) -> DataFrame:

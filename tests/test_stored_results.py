@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 
 from incident_lens.functions.numbers import parse_decimal
 from incident_lens.functions.times import parse_report_time
-from incident_lens.operators import describe
-from incident_lens.plans import classify_jobs, describe_jobs, stream_jobs
+from incident_lens.operators import cleaning, describe
+from incident_lens.plans import classify_jobs, cleaning_jobs, describe_jobs, stream_jobs
 from incident_lens.plans.request_jobs import resolve_districts
-from incident_lens.sources.tables import read_table
+from incident_lens.sources.tables import read_reports, read_table
+from tests.conftest import rows_of_spark
 
 
 @pytest.fixture()
@@ -40,6 +41,18 @@ def test_a_stream_reads_only_new_files(spark, small_folder, small_copy):
     assert stream_jobs.stream_clean_ingest(spark, small_copy).count() > first
 
 
+def test_a_stream_notices_replaced_files(spark, small_folder, small_copy):
+    stream_jobs.stream_clean_ingest(spark, small_copy)
+    read_table(spark, small_folder, "crime_reports").write.mode("overwrite").parquet(f"{small_copy}/crime_reports.parquet")
+    streamed = stream_jobs.stream_clean_ingest(spark, small_copy)
+    assert rows_of_spark(streamed) == rows_of_spark(cleaning_jobs.clean_incidents(spark, small_copy))
+
+
+def test_repeats_collapse_without_a_sort(spark, small_folder):
+    plan = cleaning.collapse_repeats(read_reports(spark, small_folder))._jdf.queryExecution().toString()
+    assert "HashAggregate" in plan and "SortAggregate" not in plan
+
+
 def test_a_line_feed_at_the_end_is_no_number_or_time(spark):
     rows = spark.createDataFrame([("41.5\n", "2024-01-02\n"), ("41.5", "2024-01-02")], "n string, t string")
     got = rows.select(parse_decimal(F.col("n")), parse_report_time(F.col("t")).isNull()).collect()
