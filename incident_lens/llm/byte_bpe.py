@@ -20,10 +20,12 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from . import workers
 from .chunked import BYTE_LEVEL_PATTERN, ID_TYPE, ChunkedEncoder, blocks_of
 
 _vocabularies: dict[str, "Vocabulary"] = {}
 _encoders: dict[tuple[str, str], ChunkedEncoder] = {}
+workers.keeps("bytes", _vocabularies, _encoders)
 
 
 class Vocabulary:
@@ -150,6 +152,7 @@ class PrefixTable:
 
 def text_encoder(path: str, pattern: str = BYTE_LEVEL_PATTERN) -> ChunkedEncoder:
     """Encodes texts, each match of the split ``pattern`` by itself; one per Python worker."""
+    workers.enter("bytes")
     if (path, pattern) not in _encoders:
         vocabulary, find, known = Vocabulary.from_file(path), regex.compile(pattern).findall, {}
 

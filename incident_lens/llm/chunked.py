@@ -15,12 +15,15 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 
+from . import workers
+
 ID_TYPE = np.dtype("<u4")
 #: How byte-level tokenizers without a split pattern of their own cut a text into pieces.
 BYTE_LEVEL_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 _CUT = re.compile(r" (?=\S)")
 
 _encoders: dict[str, ChunkedEncoder] = {}
+workers.keeps("words", _encoders)
 
 
 class ChunkedEncoder:
@@ -87,6 +90,7 @@ def library_encoder(path: str) -> ChunkedEncoder:
 
     No special tokens are added, and their strings in a text are ordinary text.
     """
+    workers.enter("words")
     if path not in _encoders:
         with open(path, encoding="utf-8") as file:
             description = json.load(file)

@@ -15,6 +15,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from . import workers
+
 UNKNOWN = "und"
 #: Everything in ASCII but letters separates words.
 _LETTERS = bytes(c if c >= 128 or chr(c).isalpha() else 32 for c in range(256))
@@ -129,6 +131,7 @@ def usual_nearness(docs: DataFrame, profiles: dict[str, list[int]], size: int =
 
     @F.pandas_udf("double")
     def nearest(texts: pd.Series) -> pd.Series:
+        workers.enter("languages")
         found = [model.nearness(t) for t in texts]
         return pd.Series([None if x is None else float(x.max()) for x in found], dtype="float64")
 
@@ -147,6 +150,7 @@ def identify(docs: DataFrame, profiles: dict[str, list[int]], size: int = 400, t
 
     @F.pandas_udf("lang_pred string, lang_score double")
     def predict(texts: pd.Series) -> pd.DataFrame:
+        workers.enter("languages")
         return pd.DataFrame([model.predict(t, least) for t in texts], columns=["lang_pred", "lang_score"])
 
     found = docs.withColumn("_found", predict(F.col(text_col)))

@@ -25,7 +25,7 @@ GAPS = r" *[\t\x0B\f\r\x{85}\p{Z}&&[^ ]][\t\x0B\f\r\x{85}\p{Z}]*|  +"
 
 def drop_recurring_lines(docs: DataFrame, min_docs: int = 3, min_tokens: int = 3, depth: int = 3,
                          fixed_share: float = 0.7, long_tokens: int = 50, min_chars: int = 20,
-                         id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+                         min_fixed: int = 3, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``docs`` without the lines whose template recurs in ``min_docs`` documents or more.
 
     Lines of more than ``long_tokens`` tokens also go if two documents have the same.
@@ -33,21 +33,24 @@ def drop_recurring_lines(docs: DataFrame, min_docs: int = 3, min_tokens: int = 3
     ``min_tokens`` tokens, as in scripts without spaces, count only as a whole
     and from ``min_chars`` characters on.  Repeats within one document stay.  A
     line's template is the ``fixed_share`` of its tokens that most documents
-    carry; a line that varies more is its own template.  Every row and all other columns stay as they are:
+    carry; a line that varies more is its own template, and so is a line whose template would hold fewer than
+    ``min_fixed`` tokens beyond the ``depth`` leading ones, since short sentences often begin alike.  Documents with a null id
+    keep all their lines.  Every row and all other columns stay as they are:
     null texts stay null, and a text can end up empty.
     """
     row = F.xxhash64(F.col(id_col), F.col(text_col))
     drops = _recurring(docs.select(F.col(id_col).alias("doc"), row.alias("row"), F.col(text_col).alias("text")),
-                       min_docs, min_tokens, depth, fixed_share, long_tokens, min_chars)
-    kept = F.array_join(F.filter(F.split(F.col(text_col), "\n"), lambda line, i: ~F.array_contains("_drop", i)), "\n")
-    names = docs.columns
-    return (docs.withColumn("_row", row).join(drops.select(F.col("row").alias("_row"), F.col("at").alias("_drop")), "_row", "left")
-            .withColumn(text_col, F.when(F.col("_drop").isNull(), F.col(text_col)).otherwise(kept))
-            .select(*[F.col(f"`{n}`") for n in names]))
+                       min_docs, min_tokens, depth, fixed_share, long_tokens, min_chars, min_fixed)
+    # The document stays apart from the helper columns, so any column names are fine.
+    rows = docs.select(F.struct(*[F.col(f"`{n}`") for n in docs.columns]).alias("document"), row.alias("row"))
+    found, text = rows.join(drops, "row", "left"), F.col("document").getField(text_col)
+    kept = F.array_join(F.filter(F.split(text, "\n"), lambda line, i: ~F.array_contains("at", i)), "\n")
+    return found.select(*[F.when(F.col("at").isNull(), text).otherwise(kept).alias(n) if n == text_col
+                          else F.col("document").getField(n).alias(n) for n in docs.columns])
 
 
 def _recurring(docs: DataFrame, min_docs: int, min_tokens: int, depth: int, fixed_share: float,
-               long_tokens: int, min_chars: int) -> DataFrame:
+               long_tokens: int, min_chars: int, min_fixed: int) -> DataFrame:
     """``row`` and ``at``, the places of the lines to drop."""
     text = F.regexp_replace("text", GAPS, " ")
     lines = docs.select("doc", "row", F.posexplode(F.split(text, "\n")).alias("at", "line")).withColumn("line", F.btrim("line"))
@@ -66,7 +69,9 @@ def _recurring(docs: DataFrame, min_docs: int, min_tokens: int, depth: int, fixe
     carriers = shared.select("leaf", "id", "doc").distinct().groupBy("leaf", "id").agg(F.count(F.lit(1)).alias("docs"))
     mixed = (shared.groupBy("leaf").agg(F.min("id").alias("low"), F.max("id").alias("high"))
              .filter("low < high").select("leaf"))
-    texts = shared.join(mixed, "leaf").groupBy("leaf", "id").agg(F.min("line").alias("line"))
+    # Short lines count as a whole.
+    wide = F.ceil(fixed_share * F.size(F.split("line", " "))) >= depth + min_fixed
+    texts = shared.join(mixed, "leaf").filter(wide).groupBy("leaf", "id").agg(F.min("line").alias("line"))
     masked = F.regexp_replace("line", DIGITS, VARIABLE)
     tokens = saved(texts.join(carriers, ["leaf", "id"])
                    .select("leaf", "id", "docs", F.posexplode(F.split(masked, " ")).alias("place", "token"))

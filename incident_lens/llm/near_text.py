@@ -25,13 +25,17 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from . import workers
 from .components import connected_components
 from .storage import saved
 
 #: Texts of similarity 0.8 miss each other in every band about once in 14,000 times.
 BANDS, ROWS = 24, 5
+#: Slots of the table of shingle frequencies.
+SLOTS = 1 << 16
 _BASE = 0x9E3779B97F4A7C15
-_powers: list[np.ndarray] = [np.ones(1, np.uint64), np.ones(1, np.uint64)]
+_powers: dict[int, np.ndarray] = {}
+workers.keeps("shingles", _powers)
 
 
 def _mix(x: np.ndarray) -> np.ndarray:
@@ -41,15 +45,19 @@ def _mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-def _powers_up_to(n: int) -> list[np.ndarray]:
-    """Powers of an odd base and of its inverse, modulo 2**64."""
-    if len(_powers[0]) < n:
-        size = 2 * n
-        for k, base in enumerate((_BASE, pow(_BASE, -1, 1 << 64))):
-            steps = np.full(size, base, np.uint64)
+def _powers_up_to(n: int) -> tuple[np.ndarray, np.ndarray]:
+    """Powers of an odd base and of its inverse, modulo 2**64; those for very long texts are not kept."""
+    out = []
+    for base in (_BASE, pow(_BASE, -1, 1 << 64)):
+        powers = _powers.get(base)
+        if powers is None or len(powers) < n:
+            steps = np.full(max(n, 1 << 16), base, np.uint64)
             steps[0] = 1
-            _powers[k] = np.multiply.accumulate(steps)
-    return _powers
+            powers = np.multiply.accumulate(steps)
+            if n <= 1 << 20:
+                _powers[base] = powers
+        out.append(powers)
+    return out[0], out[1]
 
 
 def shingles(text: str | None, words: int = 5) -> tuple[np.ndarray, np.ndarray]:
@@ -118,6 +126,7 @@ def buckets(items: np.ndarray, counts: np.ndarray) -> list[int]:
 def _signed(docs: DataFrame, words: int) -> DataFrame:
     """Per document a digest of its words, its buckets and its sorted shingle hashes."""
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        workers.enter("shingles")
         for batch in batches:
             for i in range(0, batch.num_rows, 500):
                 part, rows = batch.slice(i, 500), []
@@ -155,31 +164,46 @@ def _similar(pairs: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
             .select("a", "b", "of_a", "of_b").mapInArrow(compare, "a long, b long"))
 
 
+def _frequencies(sets: DataFrame) -> np.ndarray:
+    """About how often each shingle occurs, in a table of fixed size where shingles share slots."""
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(SLOTS, np.int64)
+        for batch in batches:
+            for i in range(0, batch.num_rows, 500):
+                items = np.frombuffer(b"".join(batch.column(0).slice(i, 500).to_pylist()), "<u4")
+                total += np.bincount(items % SLOTS, minlength=SLOTS)
+        slots = np.flatnonzero(total)
+        yield pa.RecordBatch.from_arrays([pa.array(slots), pa.array(total[slots])], names=["slot", "n"])
+
+    out = np.zeros(SLOTS, np.int64)
+    for slot, n in sets.select("shingles").mapInArrow(count, "slot long, n long").groupBy("slot").agg(F.sum("n")).collect():
+        out[slot] = n
+    return out
+
+
 def _rare_shingles(sets: DataFrame, threshold: float) -> DataFrame:
     """The rarest shingles of every document, enough for similar documents to share one.
 
-    ``place`` is a shingle's place in its document, in an order from rare to
-    common that all documents follow.  Shingles of one document alone come
-    first and are left out.
+    ``place`` is a shingle's place in its document, in an order from rare to common that all documents follow.
     """
+    often = _frequencies(sets)
+
     def spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for i in range(0, batch.num_rows, 500):
-                part = batch.slice(i, 500)
-                items = [np.frombuffer(x.as_buffer(), "<u4") for x in part.column(2)]
-                sizes = np.array([len(x) for x in items])
-                row = pa.array(np.repeat(np.arange(len(items)), sizes))
+                part, chosen = batch.slice(i, 500), []
+                sizes = np.array([len(x.as_buffer()) // 4 for x in part.column(2)])
+                kept = np.minimum(sizes, np.floor((1 - threshold) * sizes + 1e-6).astype(np.int64) + 1)
+                for x, n in zip(part.column(2), kept):
+                    items = np.frombuffer(x.as_buffer(), "<u4")
+                    chosen.append(items[np.lexsort((items, often[items % SLOTS]))[:n]])
+                row = pa.array(np.repeat(np.arange(len(sizes)), kept))
+                place = np.arange(kept.sum()) - np.repeat(np.cumsum(kept) - kept, kept)
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.concatenate(items).astype(np.int64)), pa.array(np.repeat(sizes, sizes)),
-                     part.column(0).take(row), part.column(1).take(row)], names=["shingle", "size", "doc", "component"])
-
-    every = sets.select("doc", "component", "shingles").mapInArrow(spread, "shingle long, size long, doc long, component long")
-    often = every.groupBy("shingle").agg(F.count(F.lit(1)).alias("often")).filter("often > 1")
-    own = Window.partitionBy("doc")
-    place = F.col("size") - F.count(F.lit(1)).over(own) + F.row_number().over(own.orderBy("often", "shingle")) - 1
-    return (every.join(often, "shingle").withColumn("place", place)
-            .filter(F.col("place") <= (1 - threshold) * F.col("size") + 1e-6)
-            .select("shingle", "place", "size", "doc", "component"))
+                    [pa.array(np.concatenate(chosen).astype(np.int64)), pa.array(place), pa.array(np.repeat(sizes, kept)),
+                     part.column(0).take(row), part.column(1).take(row)], names=["shingle", "place", "size", "doc", "component"])
+
+    return sets.select("doc", "component", "shingles").mapInArrow(spread, "shingle long, place long, size long, doc long, component long")
 
 
 def _meeting(rare: DataFrame, threshold: float) -> DataFrame:
