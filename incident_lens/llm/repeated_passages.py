@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from .skew import join_groups
-from .storage import saved
+from .storage import new_folder, removed, saved
 from .suffix_array import common_prefixes, suffix_array
 
 ANCHOR = 16
@@ -140,7 +140,7 @@ def _resolved(pieces: DataFrame, length: int, shard_bytes: int) -> DataFrame:
         if held:
             yield solve(held)
 
-    rows = pieces.select("route", "piece_id", "doc", "often", "piece").repartition("route").sortWithinPartitions("route")
+    rows = pieces.repartition("route").sortWithinPartitions("route").select("route", F.xxhash64("piece").alias("piece_id"), "doc", "often", "piece")
     return rows.mapInArrow(shards, "route long, piece_id long, often long, places array<int>, holders array<long>")
 
 
@@ -163,7 +163,9 @@ def repeated_passages(docs: DataFrame, length: int = 50, id_col: str = "doc_id",
     texts = docs.select(F.coalesce(F.col(id_col).cast("long"), last).alias("doc"), F.xxhash64(text).alias("mark"), text.alias("data"),
                         F.col(id_col).alias("doc_id"))
     found = _anchored(texts.filter(F.octet_length("data") >= length).select("doc", "mark", "data"), length)
-    found = saved(found.withColumn("row", F.monotonically_increasing_id()), "anchors", "zstd")
+    spark, folder = docs.sparkSession, new_folder(docs.sparkSession, "anchors")
+    found.withColumn("row", F.monotonically_increasing_id()).write.parquet(folder, compression="zstd")
+    found = spark.read.parquet(folder)
 
     shared = saved(found.select(F.explode(F.array_distinct("keys")).alias("key")).groupBy("key")
                    .agg(F.count(F.lit(1)).alias("often")).filter("often > 1"), "shared-anchors")
@@ -173,6 +175,7 @@ def repeated_passages(docs: DataFrame, length: int = 50, id_col: str = "doc_id",
     own = join_groups(places, shared, ["key"], F.col("often")).groupBy("row").agg(
         F.collect_list(F.struct("key", "place", (F.col("often") > crowd).alias("crowded"))).alias("places"))
     own = saved(own.join(found.groupBy("doc", "mark").agg(F.min("row").alias("row")), "row").drop("row"), "places", "zstd")
+    removed(spark, folder)  # the largest table, and all that is needed of it is in the places
 
     around = texts.select("doc", "mark", "data").join(own, ["doc", "mark"]).select("doc", "mark", "data", F.explode("places").alias("at"))
     start, many = F.floor(F.col("at.place") / length).cast("int"), (F.col("at.place") % length).cast("int")
@@ -183,7 +186,7 @@ def repeated_passages(docs: DataFrame, length: int = 50, id_col: str = "doc_id",
     route = F.when(F.col("crowded"), F.xxhash64("piece", "key")).otherwise(F.col("key"))
     around = saved(around.select("doc", "mark", "start", "piece", route.alias("route")), "pieces", "zstd").withColumn("piece_id", F.xxhash64("piece"))
 
-    pieces = around.groupBy("route", "piece_id", "piece").agg(F.min("doc").alias("doc"), F.count(F.lit(1)).alias("often"))
+    pieces = around.groupBy("route", "piece").agg(F.min("doc").alias("doc"), F.count(F.lit(1)).alias("often"))
     first = saved(_resolved(pieces, length, shard_bytes), "first-holders")
     size = F.octet_length("piece") - length + 1
     runs = join_groups(around.select("route", "piece_id", "doc", "mark", "start", size.alias("size")), first, ["route", "piece_id"], F.col("often"))

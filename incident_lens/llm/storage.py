@@ -19,3 +19,9 @@ def saved(df: DataFrame, name: str, compression: str = "snappy") -> DataFrame:
     path = new_folder(df.sparkSession, name)
     df.write.parquet(path, compression=compression)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def removed(spark: SparkSession, path: str) -> None:
+    """Delete a folder from ``new_folder`` once nothing reads it any more, which frees shared storage during long jobs."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
