@@ -9,9 +9,15 @@ from pyspark.sql import DataFrame, SparkSession
 from ..session import join_path, workspace_root
 
 
+#: Folders named by this process, the only ones that it may delete.
+_own: set[str] = set()
+
+
 def new_folder(spark: SparkSession, name: str) -> str:
     """A path of its own under the session's shared folder."""
-    return join_path(workspace_root(spark), "llm", f"{name}-{uuid.uuid4().hex}")
+    path = join_path(workspace_root(spark), "llm", f"{name}-{uuid.uuid4().hex}")
+    _own.add(path)
+    return path
 
 
 def saved(df: DataFrame, name: str, compression: str = "snappy") -> DataFrame:
@@ -23,5 +29,7 @@ def saved(df: DataFrame, name: str, compression: str = "snappy") -> DataFrame:
 
 def removed(spark: SparkSession, path: str) -> None:
     """Delete a folder from ``new_folder`` once nothing reads it any more, which frees shared storage during long jobs."""
+    if path not in _own:
+        raise ValueError(f"Not a folder of this run: {path}")
     folder = spark._jvm.org.apache.hadoop.fs.Path(path)
     folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
