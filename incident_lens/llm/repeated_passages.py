@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from .skew import join_groups
-from .storage import new_folder, removed, saved
+from .storage import new_folder, removed, saved, stored
 from .suffix_array import common_prefixes, suffix_array
 
 ANCHOR = 16
@@ -163,9 +163,9 @@ def repeated_passages(docs: DataFrame, length: int = 50, id_col: str = "doc_id",
     texts = docs.select(F.coalesce(F.col(id_col).cast("long"), last).alias("doc"), F.xxhash64(text).alias("mark"), text.alias("data"),
                         F.col(id_col).alias("doc_id"))
     found = _anchored(texts.filter(F.octet_length("data") >= length).select("doc", "mark", "data"), length)
-    spark, folder = docs.sparkSession, new_folder(docs.sparkSession, "anchors")
-    found.withColumn("row", F.monotonically_increasing_id()).write.parquet(folder, compression="zstd")
-    found = spark.read.parquet(folder)
+    spark = docs.sparkSession
+    all_anchors, shared_places = new_folder(spark, "anchors"), new_folder(spark, "places")
+    found = stored(found.withColumn("row", F.monotonically_increasing_id()), all_anchors, "zstd")
 
     shared = saved(found.select(F.explode(F.array_distinct("keys")).alias("key")).groupBy("key")
                    .agg(F.count(F.lit(1)).alias("often")).filter("often > 1"), "shared-anchors")
@@ -174,8 +174,8 @@ def repeated_passages(docs: DataFrame, length: int = 50, id_col: str = "doc_id",
     places = found.select("row", "starts", F.posexplode("keys").alias("i", "key")).select("row", "key", place.alias("place"))
     own = join_groups(places, shared, ["key"], F.col("often")).groupBy("row").agg(
         F.collect_list(F.struct("key", "place", (F.col("often") > crowd).alias("crowded"))).alias("places"))
-    own = saved(own.join(found.groupBy("doc", "mark").agg(F.min("row").alias("row")), "row").drop("row"), "places", "zstd")
-    removed(spark, folder)  # the largest table, and all that is needed of it is in the places
+    own = stored(own.join(found.groupBy("doc", "mark").agg(F.min("row").alias("row")), "row").drop("row"), shared_places, "zstd")
+    removed(spark, all_anchors)  # the largest table, and all that is needed of it is in the places
 
     around = texts.select("doc", "mark", "data").join(own, ["doc", "mark"]).select("doc", "mark", "data", F.explode("places").alias("at"))
     start, many = F.floor(F.col("at.place") / length).cast("int"), (F.col("at.place") % length).cast("int")
@@ -185,6 +185,7 @@ def repeated_passages(docs: DataFrame, length: int = 50, id_col: str = "doc_id",
     around = around.select("doc", "mark", "start", F.substring("data", F.col("start") + 1, F.col("many") + length - 1).alias("piece"), "key", "crowded")
     route = F.when(F.col("crowded"), F.xxhash64("piece", "key")).otherwise(F.col("key"))
     around = saved(around.select("doc", "mark", "start", "piece", route.alias("route")), "pieces", "zstd").withColumn("piece_id", F.xxhash64("piece"))
+    removed(spark, shared_places)
 
     pieces = around.groupBy("route", "piece").agg(F.min("doc").alias("doc"), F.count(F.lit(1)).alias("often"))
     first = saved(_resolved(pieces, length, shard_bytes), "first-holders")

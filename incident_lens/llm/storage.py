@@ -20,13 +20,22 @@ def new_folder(spark: SparkSession, name: str) -> str:
     return path
 
 
-def saved(df: DataFrame, name: str, compression: str = "snappy") -> DataFrame:
-    """Write ``df`` as Parquet to a folder of its own and read it back."""
-    path = new_folder(df.sparkSession, name)
+def stored(df: DataFrame, path: str, compression: str = "snappy") -> DataFrame:
+    """Write ``df`` as Parquet to ``path`` and read it back.
+
+    Spark deletes the shuffle files of a job once the driver's garbage collector has found its plan
+    unused, which can take half an hour.  Asking for a collection frees those disks between stages.
+    """
     df.write.parquet(path, compression=compression)
+    df.sparkSession._jvm.System.gc()
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def saved(df: DataFrame, name: str, compression: str = "snappy") -> DataFrame:
+    """Write ``df`` to a folder of its own and read it back."""
+    return stored(df, new_folder(df.sparkSession, name), compression)
+
+
 def removed(spark: SparkSession, path: str) -> None:
     """Delete a folder from ``new_folder`` once nothing reads it any more, which frees shared storage during long jobs."""
     if path not in _own:
