@@ -25,10 +25,13 @@ def stored(df: DataFrame, path: str, compression: str = "snappy") -> DataFrame:
 
     Spark deletes the shuffle files of a job once the driver's garbage collector has found its plan
     unused, which can take half an hour.  Asking for a collection frees those disks between stages.
+    It comes after the small job that reads the schema: until then Spark still holds the last plan.
     """
+    spark = df.sparkSession
     df.write.parquet(path, compression=compression)
-    df.sparkSession._jvm.System.gc()
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    table = spark.read.parquet(path)
+    spark._jvm.System.gc()
+    return table
 
 
 def saved(df: DataFrame, name: str, compression: str = "snappy") -> DataFrame:
