@@ -138,7 +138,7 @@ def forecast_targets(monthly: DataFrame) -> DataFrame:
 
 def target_features(state: DataFrame, centroids: DataFrame, codes: DataFrame, targets: DataFrame) -> DataFrame:
     """One feature row per district and target period, built from the latest state (not recursive)."""
-    rows = (state.join(bounded(targets), "category")
+    rows = (targets.join(bounded(state), "category")  # callers may ask for any number of periods
             .join(bounded(centroids.select("category", "district_name", "avg_lat", "avg_lon")),
                   ["category", "district_name"], "left")
             .join(bounded(codes), ["category", "district_name"], "left"))

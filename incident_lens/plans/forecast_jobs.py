@@ -382,9 +382,13 @@ def trend_table(run: ForecastRun, category: str | None = None, model: str | None
     run.leaderboard()
     wanted = [(c,) for c in run.ok if category in (None, c)]
     ok = bounded(run.spark.createDataFrame(wanted, "category string"))
-    rows = run.features.join(ok, "category", "left_semi")
-    chosen = run.score(rows.select(*KEYS, "n", *[c for c in series.FEATURES if c not in KEYS]), model)
+    return fitted_counts(run, run.features.join(ok, "category", "left_semi"), model).drop("model")
+
+
+def fitted_counts(run: ForecastRun, rows: DataFrame, model: str | None = None) -> DataFrame:
+    """Actual and fitted counts of feature ``rows``, by the named model, else as ``ForecastRun.score`` chooses it."""
+    chosen = run.score(rows, model)
     return chosen.select("category", "district_name", F.col("year").cast("int"), F.col("month").cast("int"),
                          period_label(F.col("year"), F.col("month")).alias("label"),
                          month_name(F.col("month")).alias("month_name"), F.col("n").cast("double").alias("actual"),
-                         round_half_even(F.col("predicted"), 2).alias("fitted"))
+                         round_half_even(F.col("predicted"), 2).alias("fitted"), "model")
