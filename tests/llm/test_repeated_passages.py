@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -11,6 +12,7 @@ from hypothesis import strategies as st
 
 from incident_lens.llm.repeated_passages import repeated_passages
 from incident_lens.llm.suffix_array import common_prefixes, suffix_array
+from incident_lens.session import workspace_root
 
 
 @settings(max_examples=300, deadline=None)
@@ -61,5 +63,14 @@ def test_removes_what_earlier_documents_hold(spark, crowd):
     assert sorted(got, key=repr) == sorted(removed_by_hand(rows, 50), key=repr)
 
 
+def test_large_intermediate_tables_are_freed(spark):
+    text = "the same long passage of text, which is in every one of these documents "
+    table = spark.createDataFrame([(i, f"{i} {text * 2}{i}") for i in range(20)], "doc_id long, text string")
+    shared = Path(workspace_root(spark).removeprefix("file:")) / "llm"
+    before = set(shared.glob("*"))
+    assert repeated_passages(table).count() == 20
+    assert {path.name.rsplit("-", 1)[0] for path in set(shared.glob("*")) - before} == {"shared-anchors", "cuts"}
+
+
 def test_an_empty_table(spark):
     assert repeated_passages(spark.createDataFrame([], "doc_id long, text string")).count() == 0
