@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections import Counter
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -53,6 +55,17 @@ def test_repeats_collapse_without_a_sort(spark, small_folder):
     assert "HashAggregate" in plan and "SortAggregate" not in plan
 
 
+def test_only_frequent_rows_are_grouped_before_the_shuffle(spark, monkeypatch):
+    monkeypatch.setattr(cleaning, "FREQUENT_ROWS", 20)
+    monkeypatch.setattr(cleaning, "TASK_ROWS", 20)
+    rows = [(i % 30, None if i % 2 else "a") for i in range(60)] + [(7, None)] * 50 + [(None, None)] * 3
+    table = spark.createDataFrame(rows, "n int, t string")
+    assert {(r["n"], r["t"]): r["copies"] for r in cleaning.collapse_repeats(table).collect()} == Counter(rows)
+    rare = cleaning.collapse_repeats(table.filter("n != 7"))._jdf.queryExecution().executedPlan().toString()
+    before = rare[rare.index("Exchange hashpartitioning(_mark"):]
+    assert "HashAggregate" not in before[:before.find("== Initial")]
+
+
 def test_a_line_feed_at_the_end_is_no_number_or_time(spark):
     rows = spark.createDataFrame([("41.5\n", "2024-01-02\n"), ("41.5", "2024-01-02")], "n string, t string")
     got = rows.select(parse_decimal(F.col("n")), parse_report_time(F.col("t")).isNull()).collect()
