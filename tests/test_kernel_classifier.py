@@ -33,3 +33,23 @@ def test_kernel_classifier_separates_a_ring(spark):
     table = spark.createDataFrame(rows, ", ".join(f"z_{c} double" for c in classify.FEATURES) + ", label int, weight double")
     scored = classify.fit_kernel_svm(table, 2).transform(table.withColumn("features", F.lit(0)))
     assert scored.filter("prediction = label").count() > 1350
+
+
+def test_categories_are_fitted_in_the_same_passes(spark, monkeypatch):
+    draw = np.random.default_rng(3)
+    columns = ", ".join(f"z_{c} double" for c in classify.FEATURES)
+    rows = [(name, *map(float, p), 0.0, 0.0, 0.0, 0.0, int(p[axis] > 0), 1.0)
+            for axis, name in enumerate(("A", "B")) for p in draw.normal(size=(400, 2))]
+    table = spark.createDataFrame(rows, f"category string, {columns}, label int, weight double").withColumn("features", F.lit(0))
+    passes, add_packed = [], classify.add_packed
+    monkeypatch.setattr(classify, "add_packed", lambda *args: passes.append(1) or add_packed(*args))
+    together = classify.fit_kernel_svms(table, {"A": 2, "B": 2})
+    shared, alone = len(passes), []
+    for name in ("A", "B"):
+        model, error = together[name]
+        mine = table.filter(F.col("category") == name)
+        assert error is None and model.transform(mine).filter("prediction = label").count() > 360
+        passes.clear()
+        assert classify.fit_kernel_svm(mine, 2).coef == pytest.approx(model.coef, abs=1e-2)
+        alone.append(len(passes))
+    assert shared < sum(alone)
