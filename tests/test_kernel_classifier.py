@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
 from incident_lens.operators import classify
+from incident_lens.plans.classify_jobs import ClassifierRun
 
 
 def test_hinge_loss_and_its_gradient():
@@ -53,3 +55,19 @@ def test_categories_are_fitted_in_the_same_passes(spark, monkeypatch):
         assert classify.fit_kernel_svm(mine, 2).coef == pytest.approx(model.coef, abs=1e-2)
         alone.append(len(passes))
     assert shared < sum(alone)
+
+
+def test_rows_are_scored_once(spark, monkeypatch):
+    rows = [("A", "North" if i % 2 else "South", i % 2) for i in range(40)]
+    table, scored = spark.createDataFrame(rows, "category string, district_name string, label int"), spark.sparkContext.accumulator(0)
+
+    @F.pandas_udf("string")
+    def predict(names: pd.Series) -> pd.Series:
+        scored.add(len(names))
+        return names
+
+    run = object.__new__(ClassifierRun)
+    run.spark, run.test, run.labels = spark, table, table.distinct()
+    monkeypatch.setattr(run, "model_predictions", lambda name: (table.withColumn("predicted", predict("district_name")), {}))
+    assert [(r["test_rows"], r["accuracy"]) for r in run._scores("Naive Bayes").collect()] == [(40, 100.0)]
+    assert scored.value == 40
