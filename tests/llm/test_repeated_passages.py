@@ -10,6 +10,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from incident_lens.llm import suffix_array as suffix_arrays
 from incident_lens.llm.repeated_passages import repeated_passages
 from incident_lens.llm.suffix_array import common_prefixes, suffix_array
 from incident_lens.session import workspace_root
@@ -28,6 +29,15 @@ def test_suffixes_are_sorted(letters):
         assert lengths[other] == same.index(False)
 
 
+def test_suffixes_are_placed_in_large_blocks(monkeypatch):
+    draw, blocks = random.Random(5), []
+    text = np.frombuffer("".join(draw.choices("abcdefgh ", k=100_000)).encode(), np.uint8)
+    ranks = suffix_arrays._ranks
+    monkeypatch.setattr(suffix_arrays, "_ranks", lambda keys: blocks.append(len(keys)) or ranks(keys))
+    suffix_array(text)
+    assert len(blocks) < 1000
+
+
 def removed_by_hand(rows: list[tuple], length: int) -> list[tuple]:
     first, out = {}, []
     texts = [(float("inf") if i is None else i, i, (t or "").encode()) for i, t in rows]
